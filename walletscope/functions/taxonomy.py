@@ -8,6 +8,8 @@ Short keywords therefore also match inside longer words; that is intended.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -75,20 +77,23 @@ BLOCKS = list(SPEND_BLOCKS)
 BLOCK_OF = {cat: block for block, cats in SPEND_BLOCKS.items() for cat in cats}
 
 
+def keyword_pattern(keywords: list[str]) -> str:
+    """A regular expression matching any of ``keywords`` literally, anywhere in the text."""
+    return "|".join(re.escape(k) for k in keywords)
+
+
 def keyword_category(col: Column, taxonomy: dict[str, list[str]], default: str,
                      normalise=F.upper) -> Column:
     """First category whose keyword is a substring of ``normalise(col)``; else ``default``.
 
-    Evaluated per row inside whole-stage codegen: no join, no broadcast of a
-    catalogue, so it costs the same whatever the number of distinct names.
+    One regular-expression test per category keeps the generated code small;
+    evaluated per row inside whole-stage codegen, with no join and no
+    broadcast catalogue, so the cost does not depend on the number of names.
     """
     text = normalise(col)
     expr = None
     for category, keywords in taxonomy.items():
-        cond = None
-        for kw in keywords:
-            hit = text.contains(kw)
-            cond = hit if cond is None else (cond | hit)
+        cond = text.rlike(keyword_pattern(keywords))
         expr = F.when(cond, category) if expr is None else expr.when(cond, category)
     return F.coalesce(expr.otherwise(default), F.lit(default))
 
@@ -124,6 +129,5 @@ def spend_block_sql(expr: str) -> str:
 def slug(category: str) -> str:
     """Column-safe name of a category, e.g. ``Viajes / transporte`` -> ``viajes_transporte``."""
     from walletscope.functions.text import ACCENT_FROM, ACCENT_TO
-    import re
     folded = category.translate(str.maketrans(ACCENT_FROM[:len(ACCENT_TO)], ACCENT_TO))
     return re.sub(r"[^a-z0-9]+", "_", folded.lower()).strip("_")
