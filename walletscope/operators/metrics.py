@@ -64,47 +64,45 @@ def seeded_order(key: Column, seed: int) -> Column:
     return F.xxhash64(F.lit(seed), key)
 
 
-def reference_points(points: DataFrame, key: str, features: list[str], label: str | None,
-                     cap: int = REFERENCE_CAP, seed: int = 42) -> tuple[list, bool]:
-    """At most ``cap`` points (all when fewer) as Python tuples, and whether that is every point.
+def reference_sample(points: DataFrame, key: str, cap: int = REFERENCE_CAP, seed: int = 42) -> DataFrame:
+    """At most ``cap`` points (every point when there are fewer), chosen by a seeded hash of the key."""
+    return points.orderBy(seeded_order(F.col(key), seed), F.col(key)).limit(cap)
 
-    The list is bounded by ``cap`` by construction; it is what is shipped to
-    the executors.
-    """
-    cols = [key, *features] + ([label] if label else [])
-    rows = (points.select(*cols).orderBy(seeded_order(F.col(key), seed), F.col(key)).limit(cap + 1).collect())
-    exact = len(rows) <= cap
-    return [tuple(r) for r in rows[:cap]], exact
+
+def _ref_struct(key: str, features: list[str]) -> Column:
+    return F.struct(F.col(key).cast("string").alias("k"),
+                    *[F.col(c).cast("double").alias(f"x{i}") for i, c in enumerate(features)])
 
 
 def _dist(features: list[str], ref: Column) -> Column:
     return F.sqrt(sum((F.col(c) - ref[f"x{i}"]) * (F.col(c) - ref[f"x{i}"]) for i, c in enumerate(features)))
 
 
-def _array_literal(rows: list[tuple], n_features: int) -> Column:
-    if not rows:
-        return F.array().cast("array<struct<k:string," + ",".join(f"x{i}:double" for i in range(n_features)) + ">>")
-    return F.array(*[F.struct(F.lit(str(r[0])).alias("k"),
-                              *[F.lit(float(r[1 + i])).alias(f"x{i}") for i in range(n_features)]) for r in rows])
-
-
 def silhouette_samples(points: DataFrame, key: str, features: list[str], label: str,
                        cap: int = REFERENCE_CAP, seed: int = 42) -> DataFrame:
-    """Euclidean silhouette of every point (0 for singletons and when a = b = 0)."""
-    ref, _ = reference_points(points, key, features, label, cap, seed)
-    labels = sorted({r[-1] for r in ref}, key=str)
+    """Euclidean silhouette of every point (0 for singletons and when a = b = 0).
+
+    The reference points are gathered into one array per label (at most
+    ``cap`` points in all, so the broadcast row has a proven size bound) and
+    attached to every point; each point then scans those arrays.
+    """
+    sample = reference_sample(points.select(key, label, *features), key, cap, seed)
+    labels = [r[0] for r in sample.select(label).distinct().orderBy(label).collect()]  # k values
     if len(labels) < 2:
         return points.select(key, label, F.lit(None).cast("double").alias("silhouette"))
-    out = points
-    for i, lab in enumerate(labels):
-        arr = _array_literal([r[:-1] for r in ref if r[-1] == lab], len(features))
+    arrays = sample.agg(*[F.collect_list(F.when(F.col(label) == F.lit(lab), _ref_struct(key, features)))
+                          .alias(f"_r{i}") for i, lab in enumerate(labels)])
+    out = attach_totals(points.select(key, label, *features), arrays)
+    for i, _ in enumerate(labels):
+        arr = F.col(f"_r{i}")
         total = F.aggregate(arr, F.lit(0.0), lambda acc, e: acc + _dist(features, e))
         mine = F.aggregate(arr, F.lit(0), lambda acc, e: acc + F.when(e["k"] == F.col(key).cast("string"), 1)
                            .otherwise(0))
         out = out.withColumn(f"_s{i}", total).withColumn(f"_n{i}", F.size(arr) - mine)
     own_sum = F.coalesce(*[F.when(F.col(label) == F.lit(lab), F.col(f"_s{i}")) for i, lab in enumerate(labels)])
     own_n = F.coalesce(*[F.when(F.col(label) == F.lit(lab), F.col(f"_n{i}")) for i, lab in enumerate(labels)])
-    others = [F.when(F.col(label) != F.lit(lab), F.try_divide(F.col(f"_s{i}"), F.when(F.col(f"_n{i}") > 0, F.col(f"_n{i}"))))
+    others = [F.when(F.col(label) != F.lit(lab),
+                     F.try_divide(F.col(f"_s{i}"), F.when(F.col(f"_n{i}") > 0, F.col(f"_n{i}").cast("double"))))
               for i, lab in enumerate(labels)]
     b = F.least(*others)
     a = F.try_divide(own_sum, F.when(own_n > 0, own_n.cast("double")))
@@ -116,12 +114,11 @@ def silhouette_samples(points: DataFrame, key: str, features: list[str], label:
 def kth_neighbour_distance(points: DataFrame, key: str, features: list[str], k: int = 5,
                            cap: int = REFERENCE_CAP, seed: int = 42) -> DataFrame:
     """Distance from each point to its k-th nearest reference point, the point itself counting first."""
-    ref, _ = reference_points(points, key, features, None, cap, seed)
-    if len(ref) < k:
-        return points.select(key, F.lit(None).cast("double").alias("d"))
-    arr = _array_literal(ref, len(features))
-    dists = F.array_sort(F.transform(arr, lambda e: _dist(features, e)))
-    return points.select(key, F.element_at(dists, k).alias("d"))
+    sample = reference_sample(points.select(key, *features), key, cap, seed)
+    ref = sample.agg(F.collect_list(_ref_struct(key, features)).alias("_ref"))
+    j = attach_totals(points.select(key, *features), ref)
+    dists = F.array_sort(F.transform("_ref", lambda e: _dist(features, e)))
+    return j.select(key, F.when(F.size("_ref") >= k, F.element_at(dists, k)).alias("d"))
 
 
 # ---------------------------------------------------------------------------
