@@ -3,15 +3,19 @@
 from __future__ import annotations
 
 import os
+import sys
 
 import pytest
 
+sys.path.insert(0, os.path.dirname(os.path.abspath(__file__)))
+
 from walletscope.session import get_session
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     session = get_session("local[4]", shuffle_partitions=8)
+    session.conf.set("spark.walletscope.output.dir", tmp_path_factory.mktemp("outputs").as_posix())
     yield session
 
 

@@ -60,4 +60,10 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     than from the raw scans.
     """
     ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    # Without the cache the plan would run twice: once for the action and
+    # once more to write the checkpoint files.
+    df.persist()
+    try:
+        return df.checkpoint(eager=True)
+    finally:
+        df.unpersist()
