@@ -340,7 +340,9 @@ def reconcile_totals(spark: SparkSession, data_dir: str) -> DataFrame:
                 & ~F.coalesce(F.col("direction") == "ENVIADO", F.lit(False)))
     g = t.groupBy("person_id", "period").agg(
         F.sum(F.when(received, F.coalesce(F.col("amount"), F.lit(0.0))).otherwise(0.0)).alias("detail"),
-        F.first("month_received_total", ignorenulls=True).alias("total"))
+        # every row of a person-month should repeat the same total; where rows
+        # disagree the greatest is taken, so the result never depends on row order
+        F.max("month_received_total").alias("total"))
     return g.select("person_id", "period", "detail", "total",
                     (F.abs(F.col("detail") - F.col("total")) / F.greatest(F.col("total"), F.lit(1.0)) < 0.01)
                     .alias("match"))
@@ -488,7 +490,7 @@ SELECT person_id, period, detail, total, abs(detail - total) / greatest(total, 1
   SELECT person_id, period,
     SUM(CASE WHEN coalesce(own_account = 'SI', false) = false AND coalesce(direction = 'ENVIADO', false) = false
              THEN coalesce(amount, 0) ELSE 0 END)::DOUBLE AS detail,
-    first(month_received_total) FILTER (WHERE month_received_total IS NOT NULL) AS total
+    MAX(month_received_total) AS total
   FROM {_CTR} GROUP BY 1, 2)
 """
 
