@@ -7,8 +7,9 @@ labels and model outputs are measured the same way.
 * Silhouette and nearest-neighbour radii compare every point with a
   reference set: all points when there are at most ``cap`` of them (exact),
   otherwise a seeded sample of ``cap`` points. The reference set travels to
-  the executors as one array literal per label, so the work is linear in the
-  number of points and no pair of rows is ever materialised.
+  the executors with the task function and each task scans its points
+  against it with numpy, so the work is linear in the number of points and
+  no pair of rows is ever materialised.
 * ROC AUC and average precision come from counts per distinct score and a
   distributed running sum, never from a single sorted partition.
 """
@@ -69,56 +70,105 @@ def reference_sample(points: DataFrame, key: str, cap: int = REFERENCE_CAP, seed
     return points.orderBy(seeded_order(F.col(key), seed), F.col(key)).limit(cap)
 
 
-def _ref_struct(key: str, features: list[str]) -> Column:
-    return F.struct(F.col(key).cast("string").alias("k"),
-                    *[F.col(c).cast("double").alias(f"x{i}") for i, c in enumerate(features)])
+def _reference_arrays(sample: DataFrame, key: str, features: list[str], label: str | None):
+    """The reference set on the driver as numpy arrays (at most ``cap`` rows, so bounded)."""
+    cols = [key, *features] + ([label] if label else [])
+    pdf = sample.select(*cols).toPandas()
+    keys = pdf[key].astype(str).to_numpy()
+    points = pdf[features].astype("float64").fillna(float("nan")).to_numpy()
+    labels = pdf[label].to_numpy() if label else None
+    return keys, points, labels
 
 
-def _dist(features: list[str], ref: Column) -> Column:
-    return F.sqrt(sum((F.col(c) - ref[f"x{i}"]) * (F.col(c) - ref[f"x{i}"]) for i, c in enumerate(features)))
+def _distances(x, ref):
+    """Euclidean distances between the rows of ``x`` and of ``ref``, summed feature by feature."""
+    import numpy as np
+
+    acc = np.zeros((x.shape[0], ref.shape[0]))
+    for j in range(x.shape[1]):
+        acc += (x[:, j:j + 1] - ref[None, :, j]) ** 2
+    return np.sqrt(acc)
+
+
+_CHUNK = 512
 
 
 def silhouette_samples(points: DataFrame, key: str, features: list[str], label: str,
                        cap: int = REFERENCE_CAP, seed: int = 42) -> DataFrame:
     """Euclidean silhouette of every point (0 for singletons and when a = b = 0).
 
-    The reference points are gathered into one array per label (at most
-    ``cap`` points in all, so the broadcast row has a proven size bound) and
-    attached to every point; each point then scans those arrays.
+    The reference set (at most ``cap`` points, so it has a proven size bound)
+    is shipped with the task function; each task scans its own partition of
+    points against it with vectorised numpy, chunk by chunk.
     """
     sample = reference_sample(points.select(key, label, *features), key, cap, seed)
-    labels = [r[0] for r in sample.select(label).distinct().orderBy(label).collect()]  # k values
+    ref_keys, ref, ref_labels = _reference_arrays(sample, key, features, label)
+    labels = sorted(set(ref_labels.tolist()))
+    schema = points.select(key, label, F.lit(0.0).alias("silhouette")).schema
     if len(labels) < 2:
         return points.select(key, label, F.lit(None).cast("double").alias("silhouette"))
-    arrays = sample.agg(*[F.collect_list(F.when(F.col(label) == F.lit(lab), _ref_struct(key, features)))
-                          .alias(f"_r{i}") for i, lab in enumerate(labels)])
-    out = attach_totals(points.select(key, label, *features), arrays)
-    for i, _ in enumerate(labels):
-        arr = F.col(f"_r{i}")
-        total = F.aggregate(arr, F.lit(0.0), lambda acc, e: acc + _dist(features, e))
-        mine = F.aggregate(arr, F.lit(0), lambda acc, e: acc + F.when(e["k"] == F.col(key).cast("string"), 1)
-                           .otherwise(0))
-        out = out.withColumn(f"_s{i}", total).withColumn(f"_n{i}", F.size(arr) - mine)
-    own_sum = F.coalesce(*[F.when(F.col(label) == F.lit(lab), F.col(f"_s{i}")) for i, lab in enumerate(labels)])
-    own_n = F.coalesce(*[F.when(F.col(label) == F.lit(lab), F.col(f"_n{i}")) for i, lab in enumerate(labels)])
-    others = [F.when(F.col(label) != F.lit(lab),
-                     F.try_divide(F.col(f"_s{i}"), F.when(F.col(f"_n{i}") > 0, F.col(f"_n{i}").cast("double"))))
-              for i, lab in enumerate(labels)]
-    b = F.least(*others)
-    a = F.try_divide(own_sum, F.when(own_n > 0, own_n.cast("double")))
-    s = F.when(a.isNull() | (own_n == 0), 0.0).when((a == 0) & (b == 0), 0.0).otherwise(
-        (b - a) / F.greatest(a, b))
-    return out.select(key, label, s.alias("silhouette"))
+    members = [ref_labels == lab for lab in labels]
+    sizes = [int(m.sum()) for m in members]
+    position = {lab: i for i, lab in enumerate(labels)}
+    own_in_ref: dict[str, dict[int, int]] = {}
+    for k, lab in zip(ref_keys.tolist(), ref_labels.tolist()):
+        own_in_ref.setdefault(k, {}).setdefault(position[lab], 0)
+        own_in_ref[k][position[lab]] += 1
+
+    def score(batches):
+        import numpy as np
+        import pandas as pd
+
+        for pdf in batches:
+            x = pdf[features].astype("float64").to_numpy()
+            out = np.empty(len(pdf))
+            keys = pdf[key].astype(str).tolist()
+            labs = pdf[label].tolist()
+            for lo in range(0, len(pdf), _CHUNK):
+                d = _distances(x[lo:lo + _CHUNK], ref)
+                sums = np.stack([d[:, m].sum(axis=1) for m in members], axis=1)
+                for r in range(d.shape[0]):
+                    mine = own_in_ref.get(keys[lo + r], {})
+                    n = [sizes[i] - mine.get(i, 0) for i in range(len(labels))]
+                    own = position.get(labs[lo + r])
+                    if own is None or n[own] <= 0:
+                        out[lo + r] = 0.0
+                        continue
+                    a = sums[r, own] / n[own]
+                    others = [sums[r, i] / n[i] for i in range(len(labels)) if i != own and n[i] > 0]
+                    b = min(others) if others else None
+                    if b is None:
+                        out[lo + r] = np.nan
+                    elif a == 0 and b == 0:
+                        out[lo + r] = 0.0
+                    else:
+                        out[lo + r] = (b - a) / max(a, b)
+            yield pd.DataFrame({key: pdf[key], label: pdf[label], "silhouette": out})
+
+    return points.select(key, label, *features).mapInPandas(score, schema)
 
 
 def kth_neighbour_distance(points: DataFrame, key: str, features: list[str], k: int = 5,
                            cap: int = REFERENCE_CAP, seed: int = 42) -> DataFrame:
     """Distance from each point to its k-th nearest reference point, the point itself counting first."""
     sample = reference_sample(points.select(key, *features), key, cap, seed)
-    ref = sample.agg(F.collect_list(_ref_struct(key, features)).alias("_ref"))
-    j = attach_totals(points.select(key, *features), ref)
-    dists = F.array_sort(F.transform("_ref", lambda e: _dist(features, e)))
-    return j.select(key, F.when(F.size("_ref") >= k, F.element_at(dists, k)).alias("d"))
+    _, ref, _ = _reference_arrays(sample, key, features, None)
+    schema = points.select(key, F.lit(0.0).alias("d")).schema
+
+    def kth(batches):
+        import numpy as np
+        import pandas as pd
+
+        for pdf in batches:
+            x = pdf[features].astype("float64").to_numpy()
+            out = np.full(len(pdf), np.nan)
+            if ref.shape[0] >= k:
+                for lo in range(0, len(pdf), _CHUNK):
+                    d = _distances(x[lo:lo + _CHUNK], ref)
+                    out[lo:lo + d.shape[0]] = np.partition(d, k - 1, axis=1)[:, k - 1]
+            yield pd.DataFrame({key: pdf[key], "d": out})
+
+    return points.select(key, *features).mapInPandas(kth, schema)
 
 
 # ---------------------------------------------------------------------------
