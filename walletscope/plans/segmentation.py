@@ -42,10 +42,10 @@ def run_segmentation(spark: SparkSession, people: DataFrame, key: str, features:
     the whole set of profiles (a "top" cluster), ``resolve(profiles)``
     returns that function instead.
     """
+    people = clustering.cut_lineage(people)
     table = people
     for c in logged:
         table = table.withColumn(c, F.log1p(F.greatest(F.col(c).cast("double"), F.lit(0.0))))
-    table = clustering.cut_lineage(table)
     if table.count() < MIN_PERSONS:
         raise ValueError(f"at least {MIN_PERSONS} persons are needed to segment")
     fits, prepared = [], {}
@@ -56,9 +56,9 @@ def run_segmentation(spark: SparkSession, people: DataFrame, key: str, features:
     best = clustering.best_fit(fits, share_bounds)
     stages, data = prepared[best.scaler]
     labelled = clustering.cut_lineage(best.model.transform(data))
-    prof = clustering.profile(labelled.join(people.select(key, *[m for m in measures + flags
-                                                                if m not in labelled.columns]), key, "left"),
-                              measures, flags)
+    missing = [m for m in measures + flags if m not in labelled.columns]
+    described = labelled.join(people.select(key, *missing), key, "left") if missing else labelled
+    prof = clustering.profile(described, measures, flags)
     names = clustering.unique_names(prof, resolve(prof) if resolve else name_of, order_by)
     out = labelled.withColumn("segment", clustering.label_column(names))
     z = [f"z_{c}" for c in features]
