@@ -9,6 +9,9 @@ helpers here keep the work distributed:
 * each partition is sorted locally and numbered (or cumulated) locally;
 * the per-partition totals (one row per partition, so their size is bounded
   by the partition count) give each partition its offset, broadcast back.
+
+The partitioned rows are materialised once. Range boundaries are sampled per
+exchange, so rows and totals read from two exchanges could disagree.
 """
 
 from __future__ import annotations
@@ -16,6 +19,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from walletscope.session import cut_lineage
+
 _LOCAL_BITS = 33  # monotonically_increasing_id keeps the in-partition row number in the low 33 bits
 
 
@@ -50,6 +55,7 @@ def global_row_number(df: DataFrame, order: list, name: str = "rn",
                 .sortWithinPartitions(*order)
                 .withColumn("_pid", F.spark_partition_id())
                 .withColumn("_local", F.monotonically_increasing_id().bitwiseAND((1 << _LOCAL_BITS) - 1)))
+    ranged = cut_lineage(ranged)
     totals = ranged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
     offsets = _offsets(totals, "_n")
     out = (ranged.join(F.broadcast(offsets), "_pid")
@@ -63,7 +69,7 @@ def global_cumsum(df: DataFrame, order: list, weight: str, name: str = "cum",
                   partitions: int | None = None) -> DataFrame:
     """Add ``name``: running sum of ``weight`` in ``order`` (inclusive); ``order`` must be unique."""
     n = _partitions(df, partitions)
-    ranged = df.repartitionByRange(n, *order).withColumn("_pid", F.spark_partition_id())
+    ranged = cut_lineage(df.repartitionByRange(n, *order).withColumn("_pid", F.spark_partition_id()))
     w = Window.partitionBy("_pid").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     local = ranged.withColumn("_local", F.sum(weight).over(w))
     totals = ranged.groupBy("_pid").agg(F.sum(weight).alias("_w"))

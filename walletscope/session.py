@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import tempfile
 
+from pyspark import SparkConf
 from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: AQE for runtime coalescing and skew joins,
@@ -27,6 +28,10 @@ def get_session(master: str = "local[*]", shuffle_partitions: int = 8, app: str
     conf = dict(DEFAULT_CONF)
     conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     conf.update(extra or {})
+    if master.startswith("local") and "cluster" not in master and "spark.checkpoint.dir" not in conf:
+        # executors of a local master share this machine's disk; Spark's own defaults still win
+        defaults = SparkConf()
+        conf["spark.checkpoint.dir"] = defaults.get("spark.checkpoint.dir") or tempfile.mkdtemp(prefix="walletscope-")
     for key, value in conf.items():
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
@@ -36,19 +41,19 @@ def get_session(master: str = "local[*]", shuffle_partitions: int = 8, app: str
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Return the cluster's checkpoint folder, creating a local one only when unset.
+    """Return the folder that ``spark.checkpoint.dir`` names, ready for checkpoints.
 
-    On a cluster ``spark.checkpoint.dir`` names a shared folder and is used as
-    is. A local scratch folder is made only when nothing is configured (tests,
-    local runs).
+    The option is read from the session and never changed there. A session that does not set it, and whose
+    context has no checkpoint folder yet, is refused: only its owner knows which folder all executors share.
     """
-    configured = spark.conf.get("spark.checkpoint.dir", None)
+    configured = (spark.conf.get("spark.checkpoint.dir", None)
+                  or spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+                  or spark.sparkContext.getCheckpointDir())
     if not configured:
-        configured = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
-    if not configured:
-        configured = tempfile.mkdtemp(prefix="walletscope-ckpt-")
-        spark.conf.set("spark.checkpoint.dir", configured)
-    spark.sparkContext.setCheckpointDir(configured)
+        raise RuntimeError("spark.checkpoint.dir is not set. Start the session with this option naming a folder "
+                           "that the driver and all executors share.")
+    if spark.sparkContext.getCheckpointDir() is None:
+        spark.sparkContext.setCheckpointDir(configured)
     return configured
 
 
