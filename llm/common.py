@@ -4,7 +4,10 @@ from __future__ import annotations
 
 import os
 import uuid
+from collections.abc import Callable, Iterator
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -38,3 +41,32 @@ def crc_bucket(key: Column, buckets: int) -> Column:
 def ascii_lower(text: Column) -> Column:
     """Lower-case A-Z only."""
     return F.translate(text, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
+
+
+#: Partial sums that reach the driver.
+PARTIAL_SUMS = 16
+
+
+def array_sum(df: DataFrame, measure: Callable[[Iterator[pa.RecordBatch]], np.ndarray | None]) -> np.ndarray | None:
+    """Sum of the arrays that ``measure`` makes of the partitions of ``df``; None if there are none.
+
+    Arrays have one fixed size. They are summed in parallel first, so the driver gets a handful of them however
+    many partitions there are.
+    """
+
+    def own(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found = measure(batches)
+        if found is not None:
+            yield pa.RecordBatch.from_pydict({"part": [np.asarray(found, dtype=np.float64).tobytes()]})
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = None
+        for batch in batches:
+            for part in batch.column(0):
+                part = np.frombuffer(part.as_py())
+                total = part.copy() if total is None else total + part
+        if total is not None:
+            yield pa.RecordBatch.from_pydict({"part": [total.tobytes()]})
+
+    sums = df.mapInArrow(own, "part binary").repartition(PARTIAL_SUMS).mapInArrow(add, "part binary").collect()
+    return sum(np.frombuffer(r["part"]) for r in sums) if sums else None
