@@ -84,16 +84,19 @@ class LatentItems:
             start = np.arange(0, max(1, len(hashes) - span // 2), span // 4)
             end = np.minimum(start + span, len(hashes))
             norm = np.sqrt(np.maximum(total[end] - total[start], 1e-9))
-            # the cosine can't be higher than the share of the passage that words of items make up;
-            # repeated words add up in it, hence the allowance
-            likely = np.flatnonzero(inside[end] - inside[start] >= (0.8 * COSINE * norm) ** 2)
+            # words of items have to make up that much of a passage, else its cosine is too low with all of them
+            likely = np.flatnonzero(inside[end] - inside[start] >= (COSINE * norm) ** 2)
+            quarter = span // 4
+            padded = np.append(number, np.full(2 * span, len(self.vocabulary)))
             for begin in range(0, len(likely), 4096):
                 some = likely[begin:begin + 4096]
-                place = start[some][:, None] + np.arange(span)
-                words = np.where(place < end[some][:, None], number[np.minimum(place, len(number) - 1)], len(self.vocabulary))
-                latent = np.zeros((len(some), self.words.shape[1]), dtype=np.float32)
-                for k in range(span):
-                    latent += self.words[words[:, k]]
+                # neighbouring passages share quarters, so each quarter is placed in the latent space once
+                wanted = np.unique((some[:, None] + np.arange(4)).ravel())
+                parts = self.words[padded[wanted * quarter]]
+                for k in range(1, quarter):
+                    parts += self.words[padded[wanted * quarter + k]]
+                at = np.searchsorted(wanted, some)
+                latent = parts[at] + parts[at + 1] + parts[at + 2] + parts[at + 3]
                 cosine = latent @ self.items[own].T / norm[some][:, None]
                 for p, item in zip(*np.nonzero(cosine >= COSINE)):
                     yield int(start[some[p]]), int(own[item])
