@@ -20,8 +20,10 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
 
 
 def _softmax(x: np.ndarray) -> np.ndarray:
-    x = np.exp(x - x.max(axis=-1, keepdims=True))
-    return x / x.sum(axis=-1, keepdims=True)
+    """Of logits, in place. They stay small: states lie in (-1, 1) and weights move in small steps."""
+    np.exp(x, out=x)
+    x /= (x @ np.ones(x.shape[1], dtype=x.dtype))[:, None]
+    return x
 
 
 class GatedModel:
@@ -54,18 +56,28 @@ class GatedModel:
         new = np.tanh(own[:, 2 * HIDDEN:] + r * back)
         return h + z * (new - h), (z, r, back, new)
 
-    def _by_class(self, target: np.ndarray) -> list[np.ndarray]:
-        order = np.argsort(target >> 4, kind="stable")
-        return np.split(order, np.searchsorted(target[order] >> 4, np.arange(1, CLASSES)))
+    @staticmethod
+    def _by_class(target: np.ndarray) -> tuple[np.ndarray, list[slice]]:
+        """An order in which targets of a class stand together, and where each class does."""
+        order = np.argsort((target >> 4).astype(np.uint8), kind="stable")
+        ends = np.cumsum(np.bincount(target >> 4, minlength=CLASSES)).tolist()
+        return order, [slice(a, b) for a, b in zip([0, *ends], ends)]
 
     def log_probability(self, h: np.ndarray, target: np.ndarray) -> np.ndarray:
         """Natural log probability of each target symbol, given the states before it."""
+        order, places = self._by_class(target)
+        h, member = h[order], target[order] & 15
         logits = h @ self.parts["cls"] + self.parts["cls_bias"]
-        out = logits[np.arange(len(h)), target >> 4] - np.log(np.exp(logits).sum(axis=1))
-        for k, rows in enumerate(self._by_class(target)):
-            if len(rows):
-                logits = h[rows] @ self.parts["member"][k] + self.parts["member_bias"][k]
-                out[rows] += logits[np.arange(len(rows)), target[rows] & 15] - np.log(np.exp(logits).sum(axis=1))
+        within = np.empty_like(logits)
+        found = np.empty(len(h), dtype=logits.dtype)
+        for k, rows in enumerate(places):
+            within[rows] = h[rows] @ self.parts["member"][k] + self.parts["member_bias"][k]
+            found[rows] = logits[rows, k]
+        found += within[np.arange(len(h)), member]
+        ones = np.ones(CLASSES, dtype=np.float32)   # a product sums short rows faster than sum() does
+        found -= np.log((np.exp(logits) @ ones) * (np.exp(within) @ ones))
+        out = np.empty_like(found)
+        out[order] = found
         return out
 
     def train(self, symbols: np.ndarray, rate: float = 0.01) -> None:
@@ -96,28 +108,40 @@ class GatedModel:
             states.append(h)
         gradient = GatedModel(np.zeros_like(self.flat))
         g, flat_h, flat_t = gradient.parts, np.concatenate(states), target.ravel()
+        order, places = self._by_class(flat_t)
+        flat_h, member = flat_h[order], flat_t[order] & 15
         p = _softmax(flat_h @ self.parts["cls"] + self.parts["cls_bias"])
-        p[np.arange(len(p)), flat_t >> 4] -= 1
+        within = np.empty_like(p)
+        for k, rows in enumerate(places):
+            p[rows, k] -= 1
+            within[rows] = flat_h[rows] @ self.parts["member"][k] + self.parts["member_bias"][k]
+        within = _softmax(within)
+        within[np.arange(len(within)), member] -= 1
         g["cls"][:], g["cls_bias"][:] = flat_h.T @ p, p.sum(axis=0)
-        dh_all = p @ self.parts["cls"].T
-        for k, rows in enumerate(self._by_class(flat_t)):
-            if len(rows):
-                p = _softmax(flat_h[rows] @ self.parts["member"][k] + self.parts["member_bias"][k])
-                p[np.arange(len(rows)), flat_t[rows] & 15] -= 1
-                g["member"][k], g["member_bias"][k] = flat_h[rows].T @ p, p.sum(axis=0)
-                dh_all[rows] += p @ self.parts["member"][k].T
+        back = p @ self.parts["cls"].T
+        for k, rows in enumerate(places):
+            g["member"][k], g["member_bias"][k] = flat_h[rows].T @ within[rows], within[rows].sum(axis=0)
+            back[rows] += within[rows] @ self.parts["member"][k].T
+        dh_all = np.empty_like(back)
+        dh_all[order] = back
         dh_all = dh_all.reshape(len(previous), -1, HIDDEN)
-        dh, d_inputs = np.zeros_like(h), []
+        dh = np.zeros_like(h)
+        d_inputs = np.empty((len(previous), len(h), 3 * HIDDEN), dtype=np.float32)
+        d_inner = np.empty_like(d_inputs)
         for t in range(len(previous) - 1, -1, -1):
-            (z, r, back, new), old = kept[t], before[t]
-            dh = dh + dh_all[t]
+            (z, r, back, new), old, d_in, d_back = kept[t], before[t], d_inputs[t], d_inner[t]
+            dh += dh_all[t]
+            held = dh * (1 - z)
+            d_in[:, :HIDDEN] = held * (new - old) * z
             d_new = dh * z * (1 - new * new)
-            d_gates = np.concatenate([dh * (new - old) * z * (1 - z), d_new * back * r * (1 - r)], axis=1)
-            d_back = np.concatenate([d_gates, d_new * r], axis=1)
-            d_inputs.append(np.concatenate([d_gates, d_new], axis=1))
-            g["inner"] += old.T @ d_back
-            dh = (dh * (1 - z) + d_back @ self.parts["inner"].T) * (previous[t] != END)[:, None]
-        flat_in, order = np.concatenate(d_inputs[::-1]), np.argsort(previous.ravel(), kind="stable")
+            d_in[:, 2 * HIDDEN:] = d_new
+            d_back[:, 2 * HIDDEN:] = d_new = d_new * r
+            d_in[:, HIDDEN:2 * HIDDEN] = d_new * back * (1 - r)
+            d_back[:, :2 * HIDDEN] = d_in[:, :2 * HIDDEN]
+            dh = held + d_back @ self.parts["inner"].T
+            dh[previous[t] == END] = 0
+        g["inner"][:] = np.concatenate(before).T @ d_inner.reshape(-1, 3 * HIDDEN)
+        flat_in, order = d_inputs.reshape(-1, 3 * HIDDEN), np.argsort(previous.ravel(), kind="stable")
         seen, first = np.unique(previous.ravel()[order], return_index=True)
         g["inputs"][seen] = np.add.reduceat(flat_in[order], first)
         scale = np.float32(1 / target.size)
