@@ -4,25 +4,25 @@ Everything here takes labels and scores as ordinary columns, so rule-based
 labels and model outputs are measured the same way.
 
 * Scalers use population statistics (one aggregate pass).
-* Silhouette and nearest-neighbour radii compare every point with a
-  reference set: all points when there are at most ``cap`` of them (exact),
-  otherwise a seeded sample of ``cap`` points. The reference set travels to
-  the executors with the task function and each task scans its points
-  against it with numpy, so the work is linear in the number of points and
-  no pair of rows is ever materialised.
+* Silhouettes use squared Euclidean distances. Their mean over a cluster
+  follows from the cluster's size, sum and sum of squares, so every point
+  counts and the work is linear.
+* Nearest neighbours are looked for in grid cells of growing size, until
+  the wanted neighbour of each point is certain.
 * ROC AUC and average precision come from counts per distinct score and a
   distributed running sum, never from a single sorted partition.
 """
 
 from __future__ import annotations
 
+import itertools
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from walletscope.operators import ranking
 from walletscope.operators.common import attach_totals
-
-REFERENCE_CAP = 8000
+from walletscope.session import cut_lineage
 
 
 # ---------------------------------------------------------------------------
@@ -57,7 +57,7 @@ def robust_scale(df: DataFrame, features: list[str], suffix: str = "") -> DataFr
 
 
 # ---------------------------------------------------------------------------
-# Reference sets for point-to-points measures
+# Distances between points
 # ---------------------------------------------------------------------------
 
 def seeded_order(key: Column, seed: int) -> Column:
@@ -65,110 +65,62 @@ def seeded_order(key: Column, seed: int) -> Column:
     return F.xxhash64(F.lit(seed), key)
 
 
-def reference_sample(points: DataFrame, key: str, cap: int = REFERENCE_CAP, seed: int = 42) -> DataFrame:
-    """At most ``cap`` points (every point when there are fewer), chosen by a seeded hash of the key."""
-    return points.orderBy(seeded_order(F.col(key), seed), F.col(key)).limit(cap)
-
-
-def _reference_arrays(sample: DataFrame, key: str, features: list[str], label: str | None):
-    """The reference set on the driver as numpy arrays (at most ``cap`` rows, so bounded)."""
-    cols = [key, *features] + ([label] if label else [])
-    pdf = sample.select(*cols).toPandas()
-    keys = pdf[key].astype(str).to_numpy()
-    points = pdf[features].astype("float64").fillna(float("nan")).to_numpy()
-    labels = pdf[label].to_numpy() if label else None
-    return keys, points, labels
-
-
-def _distances(x, ref):
-    """Euclidean distances between the rows of ``x`` and of ``ref``, summed feature by feature."""
-    import numpy as np
+def silhouette_samples(points: DataFrame, key: str, features: list[str], label: str) -> DataFrame:
+    """Silhouette of every point by squared Euclidean distance.
 
-    acc = np.zeros((x.shape[0], ref.shape[0]))
-    for j in range(x.shape[1]):
-        acc += (x[:, j:j + 1] - ref[None, :, j]) ** 2
-    return np.sqrt(acc)
-
-
-_CHUNK = 512
-
-
-def silhouette_samples(points: DataFrame, key: str, features: list[str], label: str,
-                       cap: int = REFERENCE_CAP, seed: int = 42) -> DataFrame:
-    """Euclidean silhouette of every point (0 for singletons and when a = b = 0).
-
-    The reference set (at most ``cap`` points, so it has a proven size bound)
-    is shipped with the task function; each task scans its own partition of
-    points against it with vectorised numpy, chunk by chunk.
+    0 for the only point of a label and when both distances are 0; null when there is only one label.
+    """
+    x = F.array(*[F.coalesce(F.col(c).cast("double"), F.lit(0.0)) for c in features])
+    square = lambda v: F.aggregate(v, F.lit(0.0), lambda t, y: t + y * y)
+    data = points.select(key, label, x.alias("_x"), square(x).alias("_q"))
+    per = data.groupBy(F.col(label).alias("c")).agg(
+        F.count(F.lit(1)).alias("n"), F.sum("_q").alias("q"),
+        F.array(*[F.sum(F.col("_x")[i]) for i in range(len(features))]).alias("s"))
+    clusters = per.agg(F.collect_list(F.struct("c", "n", "q", "s")).alias("_all"))   # one entry per label
+    dot = lambda s: F.aggregate(F.zip_with(s, "_x", lambda a, b: a * b), F.lit(0.0), lambda t, y: t + y)
+    away = lambda c: F.greatest(c["n"] * F.col("_q") - 2 * dot(c["s"]) + c["q"], F.lit(0.0))
+    j = attach_totals(data, clusters)
+    own = F.filter("_all", lambda c: c["c"].eqNullSafe(F.col(label)))[0]
+    j = j.withColumn("_n", own["n"]).withColumn("_a", F.try_divide(away(own), own["n"] - 1))
+    j = j.withColumn("_b", F.array_min(F.transform(F.filter("_all", lambda c: ~c["c"].eqNullSafe(F.col(label))),
+                                                   lambda c: away(c) / c["n"])))
+    worst = F.greatest("_a", "_b")
+    value = (F.when(F.col("_b").isNull(), None).when((F.col("_n") == 1) | (worst == 0), 0.0)
+              .otherwise(F.try_divide(F.col("_b") - F.col("_a"), worst)))
+    return j.select(key, label, value.alias("silhouette"))
+
+
+def kth_neighbour_distance(points: DataFrame, key: str, features: list[str], k: int = 5) -> DataFrame:
+    """Distance from each point to its k-th nearest point, itself counting first; null with fewer than k points.
+
+    Equal points are searched once. Cells start small, so points of dense regions are settled within small
+    cells; each further pass doubles the cells for the points that are still open.
     """
-    sample = reference_sample(points.select(key, label, *features), key, cap, seed)
-    ref_keys, ref, ref_labels = _reference_arrays(sample, key, features, label)
-    labels = sorted(set(ref_labels.tolist()))
-    schema = points.select(key, label, F.lit(0.0).alias("silhouette")).schema
-    if len(labels) < 2:
-        return points.select(key, label, F.lit(None).cast("double").alias("silhouette"))
-    members = [ref_labels == lab for lab in labels]
-    sizes = [int(m.sum()) for m in members]
-    position = {lab: i for i, lab in enumerate(labels)}
-    own_in_ref: dict[str, dict[int, int]] = {}
-    for k, lab in zip(ref_keys.tolist(), ref_labels.tolist()):
-        own_in_ref.setdefault(k, {}).setdefault(position[lab], 0)
-        own_in_ref[k][position[lab]] += 1
-
-    def score(batches):
-        import numpy as np
-        import pandas as pd
-
-        for pdf in batches:
-            x = pdf[features].astype("float64").to_numpy()
-            out = np.empty(len(pdf))
-            keys = pdf[key].astype(str).tolist()
-            labs = pdf[label].tolist()
-            for lo in range(0, len(pdf), _CHUNK):
-                d = _distances(x[lo:lo + _CHUNK], ref)
-                sums = np.stack([d[:, m].sum(axis=1) for m in members], axis=1)
-                for r in range(d.shape[0]):
-                    mine = own_in_ref.get(keys[lo + r], {})
-                    n = [sizes[i] - mine.get(i, 0) for i in range(len(labels))]
-                    own = position.get(labs[lo + r])
-                    if own is None or n[own] <= 0:
-                        out[lo + r] = 0.0
-                        continue
-                    a = sums[r, own] / n[own]
-                    others = [sums[r, i] / n[i] for i in range(len(labels)) if i != own and n[i] > 0]
-                    b = min(others) if others else None
-                    if b is None:
-                        out[lo + r] = np.nan
-                    elif a == 0 and b == 0:
-                        out[lo + r] = 0.0
-                    else:
-                        out[lo + r] = (b - a) / max(a, b)
-            yield pd.DataFrame({key: pdf[key], label: pdf[label], "silhouette": out})
-
-    return points.select(key, label, *features).mapInPandas(score, schema)
-
-
-def kth_neighbour_distance(points: DataFrame, key: str, features: list[str], k: int = 5,
-                           cap: int = REFERENCE_CAP, seed: int = 42) -> DataFrame:
-    """Distance from each point to its k-th nearest reference point, the point itself counting first."""
-    sample = reference_sample(points.select(key, *features), key, cap, seed)
-    _, ref, _ = _reference_arrays(sample, key, features, None)
-    schema = points.select(key, F.lit(0.0).alias("d")).schema
-
-    def kth(batches):
-        import numpy as np
-        import pandas as pd
-
-        for pdf in batches:
-            x = pdf[features].astype("float64").to_numpy()
-            out = np.full(len(pdf), np.nan)
-            if ref.shape[0] >= k:
-                for lo in range(0, len(pdf), _CHUNK):
-                    d = _distances(x[lo:lo + _CHUNK], ref)
-                    out[lo:lo + d.shape[0]] = np.partition(d, k - 1, axis=1)[:, k - 1]
-            yield pd.DataFrame({key: pdf[key], "d": out})
-
-    return points.select(key, *features).mapInPandas(kth, schema)
+    filled = points.select(key, *[F.coalesce(F.col(c).cast("double"), F.lit(0.0)).alias(c) for c in features])
+    places = cut_lineage(filled.groupBy(*features).agg(F.count(F.lit(1)).alias("w"))
+                         .select(F.array(*features).alias("x"), "w"))
+    seen = places.agg(F.sum("w"), F.count(F.lit(1)), *[F.max(F.col("x")[i]) - F.min(F.col("x")[i])
+                                                       for i in range(len(features))]).first()
+    total, n, span = seen[0] or 0, seen[1], max([0.0, *(v or 0.0 for v in seen[2:])])
+    settled = places.where((F.col("w") >= k) | F.lit(total < k)).select(
+        "x", F.when(F.lit(total >= k), 0.0).alias("d"))
+    left, radius = places.where((F.col("w") < k) & F.lit(total >= k)).select("x"), span / max(n, 1) ** (1 / len(features)) / 8
+    while total >= k and not left.isEmpty():
+        cell = F.transform("x", lambda v: F.floor(v / F.lit(radius)))
+        around = F.array(*[F.array(*[F.lit(o).cast("long") for o in offset])
+                           for offset in itertools.product((-1, 0, 1), repeat=len(features))])
+        wanted = left.select("x", F.explode(F.transform(around, lambda o: F.zip_with(cell, o, lambda a, b: a + b))).alias("cell"))
+        there = places.select(cell.alias("cell"), F.col("x").alias("y"), "w")
+        apart = F.sqrt(F.aggregate(F.zip_with("x", "y", lambda a, b: (a - b) * (a - b)), F.lit(0.0), lambda t, v: t + v))
+        near = (wanted.join(there, "cell").select("x", apart.alias("d"), "w").where(F.col("d") <= radius)
+                .groupBy("x").agg(F.sum("w").alias("n"), F.sort_array(F.collect_list(F.struct("d", "w"))).alias("near"))
+                .where(F.col("n") >= k))
+        counted = F.aggregate("near", F.struct(F.lit(0).cast("long").alias("n"), F.lit(0.0).alias("d")), lambda t, v: F.struct(
+            (t["n"] + v["w"]).alias("n"), F.when(t["n"] < k, v["d"]).otherwise(t["d"]).alias("d")), lambda t: t["d"])
+        found = cut_lineage(near.select("x", counted.alias("d")))
+        settled = settled.unionByName(found)
+        left, radius = cut_lineage(left.join(found, "x", "left_anti")), radius * 2
+    return filled.select(key, F.array(*features).alias("x")).join(settled, "x").select(key, "d")
 
 
 # ---------------------------------------------------------------------------
@@ -277,7 +229,7 @@ def lift_bins(df: DataFrame, label: str, score: str, n_bins: int = 10) -> DataFr
     below = F.aggregate("_e", F.lit(0), lambda acc, e: acc + F.when(e < F.col(score), 1).otherwise(0))
     binned = j.withColumn("bin", F.greatest(below, F.lit(1)))
     per = binned.groupBy("bin").agg(F.first(F.element_at("_e", F.col("bin"))).alias("lower"),
-                                    F.first(F.element_at("_e", F.col("bin") + 1)).alias("upper"),
+                                    F.first(F.coalesce(F.get("_e", F.col("bin")), F.get("_e", F.col("bin") - 1))).alias("upper"),
                                     F.count(F.lit(1)).alias("persons"), F.avg(F.col(label).cast("double")).alias("rate"))
     overall = df.agg(F.avg(F.col(label).cast("double")).alias("_r"))
     return attach_totals(per, overall).select(F.col("bin").cast("int"), "lower", "upper", "persons", "rate",

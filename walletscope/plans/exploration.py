@@ -14,6 +14,7 @@ from walletscope.functions import contributors, taxonomy
 from walletscope.functions.taxonomy import _sql_quote as q
 from walletscope.operators import panels
 from walletscope.operators.common import attach_totals, stack, union_all
+from walletscope.sources import outputs
 from walletscope.sources.tables import (CLEAN_CONTRIBUTIONS_SQL, CLEAN_PAYMENTS_SQL, PERIOD_PATTERN, WINDOW,
                                         WINDOW_CONTRIBUTIONS_SQL, WINDOW_PAYMENTS_SQL, check_month, load_clean,
                                         read_table, strip_ws)
@@ -125,7 +126,12 @@ def pension_markers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def usable_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Payment rows fit for modelling: key, period and a non-negative amount present; duplicates kept."""
+    """Payment rows fit for modelling: key, period and a non-negative amount present; duplicates kept.
+
+    How many rows were dropped, by reason, goes to the notes of a run record.
+    """
+    notes = [f"{r['reason']}: {r['count']} rows dropped" for r in usable_rows_notes(spark, data_dir).collect()]
+    outputs.record_run(spark, outputs.output_root(spark), "usable_rows", outputs.new_run_id(), "preparation", {}, notes=notes)
     p = read_table(spark, data_dir, "payments")
     pid = strip_ws(F.col("doc_id"))
     keep = (pid.isNotNull() & F.coalesce(F.col("period_raw").rlike(PERIOD_PATTERN), F.lit(False))

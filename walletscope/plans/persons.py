@@ -7,6 +7,8 @@ have been aggregated, so no join ever sees detail rows of two sources.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +17,8 @@ from walletscope.functions.taxonomy import _sql_quote as q
 from walletscope.operators import panels, profiles, ranking
 from walletscope.operators.features import person_rollup
 from walletscope.operators.common import attach_totals, entropy_of, zero_divide
+from walletscope.session import cut_lineage
+from walletscope.sources import outputs
 from walletscope.sources.tables import (CLEAN_CONTRIBUTIONS_SQL, WINDOW, WINDOW_PAYMENTS_SQL, WINDOW_TRANSFERS_SQL,
                                         load_clean)
 
@@ -38,18 +42,19 @@ def pensioner_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def pensioner_cohort(spark: SparkSession, data_dir: str, window: tuple[str, str] = WINDOW) -> DataFrame:
-    return profiles.pensioner_cohort(pensioner_profile(spark, data_dir),
-                                     _clean(spark, data_dir, "payments", window),
-                                     _clean(spark, data_dir, "transfers", window))
+    """Every pensioner with the cohort's conditions; a cohort without persons is an error."""
+    out = cut_lineage(profiles.pensioner_cohort(pensioner_profile(spark, data_dir),
+                                                _clean(spark, data_dir, "payments", window),
+                                                _clean(spark, data_dir, "transfers", window)))
+    if out.where("in_cohort").isEmpty():
+        raise ValueError("the pensioner cohort is empty")
+    return out
 
 
 def cohort_pensions(spark: SparkSession, data_dir: str, window: tuple[str, str] = WINDOW) -> DataFrame:
-    """Cohort persons with their pension; an empty cohort is an error."""
+    """Cohort persons with their pension."""
     cohort = pensioner_cohort(spark, data_dir, window).where("in_cohort").select("person_id")
-    out = cohort.join(pensioner_profile(spark, data_dir).select("person_id", "pension"), "person_id")
-    if out.isEmpty():
-        raise ValueError("the pensioner cohort is empty")
-    return out
+    return cohort.join(pensioner_profile(spark, data_dir).select("person_id", "pension"), "person_id")
 
 
 def consumption_habits(spark: SparkSession, data_dir: str, window: tuple[str, str] = WINDOW) -> DataFrame:
@@ -219,7 +224,13 @@ def detect_subscriptions(payments: DataFrame, min_months: int = 3, max_cv: float
 
 
 def subscriptions(spark: SparkSession, data_dir: str) -> DataFrame:
-    return detect_subscriptions(_clean(spark, data_dir, "payments", WINDOW))
+    """Subscription-like pairs; the payments panel with their spend is written to ``subscription_panel``."""
+    payments = _clean(spark, data_dir, "payments", WINDOW)
+    found = detect_subscriptions(payments)
+    panel = panels.payments_panel(payments).join(subscription_panel_column(payments, found), ["person_id", "period"], "left")
+    panel.na.fill(0.0, ["subscription_spend"]).write.mode("overwrite").parquet(
+        os.path.join(outputs.output_root(spark), "subscription_panel"))
+    return found
 
 
 def subscription_panel_column(payments: DataFrame, subs: DataFrame) -> DataFrame:

@@ -9,6 +9,8 @@ in one task.
 
 from __future__ import annotations
 
+import os
+
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -16,6 +18,7 @@ from pyspark.sql import functions as F
 
 from walletscope.functions import text
 from walletscope.operators import panels, ranking
+from walletscope.sources import outputs
 from walletscope.sources import schemas
 from walletscope.sources.tables import (PERIOD_PATTERN, clean_sql, load_clean, read_table, strip_ws)
 
@@ -88,6 +91,9 @@ def violation_examples(df: DataFrame, source: str, per_rule: int = 10) -> DataFr
 
 
 def validation_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Violations per source and rule; example rows are written to ``violations`` under the output folder."""
+    examples = _union([violation_examples(read_table(spark, data_dir, s), s) for s in SOURCES])
+    examples.write.mode("overwrite").parquet(os.path.join(outputs.output_root(spark), "violations"))
     return _union([violation_counts(read_table(spark, data_dir, s), s) for s in SOURCES])
 
 
@@ -355,7 +361,7 @@ def key_collisions_of(df: DataFrame, source: str) -> DataFrame:
     kinds = {"plain": F.col("_id"), "composite": F.concat(F.col("_id"), F.lit("|"), F.col("doc_type"))}
     out = []
     for kind, key in kinds.items():
-        per_key = rows.groupBy(key.alias("_k")).agg(F.count_distinct("_name").alias("_names"))
+        per_key = rows.where(key.isNotNull()).groupBy(key.alias("_k")).agg(F.count_distinct("_name").alias("_names"))
         out.append(per_key.agg(F.count(F.lit(1)).alias("keys"), F.count_if(F.col("_names") > 1).alias("colliding"),
                                F.max("_names").cast("long").alias("max_names")).select(
             F.lit(source).alias("source"), F.lit(kind).alias("key_kind"), "keys", "colliding",
@@ -375,8 +381,7 @@ def split_grains(spark: SparkSession, data_dir: str) -> DataFrame:
     per_person = t.groupBy("person_id").agg(
         *[F.min_by(F.col(c), order).alias(c) for c in avgs], F.count_distinct("period").alias("months"))
     months = (t.groupBy("person_id", "period")
-               .agg((F.first("month_received_total", ignorenulls=True)
-                     - F.first("month_sent_total", ignorenulls=True)).alias("_net"))
+               .agg((F.max("month_received_total") - F.max("month_sent_total")).alias("_net"))
                .groupBy("person_id").agg(F.sum("_net").alias("net_flow"),
                                          F.avg(F.coalesce(F.col("_net") > 0, F.lit(False)).cast("double"))
                                          .alias("positive_share")))
@@ -498,7 +503,7 @@ _NAME_SQL = "nullif(trim(regexp_replace(strip_accents(upper(name)), '[^A-Z0-9]+'
 KEY_COLLISIONS_SQL = " UNION ALL ".join(f"""
 SELECT '{s}' AS source, '{kind}' AS key_kind, COUNT(*)::BIGINT AS keys, COUNT(*) FILTER (WHERE n > 1)::BIGINT
   AS colliding, 100.0 * COUNT(*) FILTER (WHERE n > 1) / COUNT(*) AS pct, MAX(n)::BIGINT AS max_names
-FROM (SELECT {key} AS k, COUNT(DISTINCT {_NAME_SQL}) AS n FROM {s} WHERE doc_id IS NOT NULL GROUP BY 1)"""
+FROM (SELECT {key} AS k, COUNT(DISTINCT {_NAME_SQL}) AS n FROM {s} WHERE {key} IS NOT NULL GROUP BY 1)"""
     for s in SOURCES for kind, key in (
         ("plain", "regexp_replace(doc_id, '^\\s+|\\s+$', '', 'g')"),
         ("composite", "regexp_replace(doc_id, '^\\s+|\\s+$', '', 'g') || '|' || doc_type")))

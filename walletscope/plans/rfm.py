@@ -154,9 +154,9 @@ def pca_projection(spark: SparkSession, data_dir: str) -> DataFrame:
                       F.lit(explained[1]).alias("explained2"), F.lit(n80).cast("int").alias("n80"))
 
 
-def rule_silhouette(spark: SparkSession, data_dir: str, cap: int = metrics.REFERENCE_CAP) -> DataFrame:
-    """Euclidean silhouette of the rule-based segments: per segment and overall (segment null)."""
-    s = metrics.silhouette_samples(segmented_points(spark, data_dir), "person_id", RFM_POINT_FEATURES, "segment", cap)
+def rule_silhouette(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Silhouette (squared Euclidean, over all points) of the rule-based segments: per segment and overall (segment null)."""
+    s = metrics.silhouette_samples(segmented_points(spark, data_dir), "person_id", RFM_POINT_FEATURES, "segment")
     per = s.groupBy("segment").agg(F.count(F.lit(1)).alias("persons"), F.avg("silhouette").alias("silhouette"))
     overall = s.agg(F.lit(None).cast("string").alias("segment"), F.count(F.lit(1)).alias("persons"),
                     F.avg("silhouette").alias("silhouette"))
@@ -233,10 +233,10 @@ def seeded_sample(spark: SparkSession, data_dir: str, cap: int = 2000, seed: int
     return rfm_df.orderBy(metrics.seeded_order(F.col("person_id"), seed), F.col("person_id")).limit(cap)
 
 
-def neighbour_radius(spark: SparkSession, data_dir: str, k: int = 5, cap: int = metrics.REFERENCE_CAP) -> DataFrame:
+def neighbour_radius(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
     """Distance to the k-th nearest standardised RFM point (self first) and its p90 as density radius."""
     pts = rfm_points(spark, data_dir)
-    d = metrics.kth_neighbour_distance(pts, "person_id", RFM_POINT_FEATURES, k, cap).withColumnRenamed("d", "d5")
+    d = metrics.kth_neighbour_distance(pts, "person_id", RFM_POINT_FEATURES, k).withColumnRenamed("d", "d5")
     eps = ranking.exact_percentiles(d, "d5", {"eps": 0.9})
     return attach_totals(d, eps).select("person_id", "d5", "eps")
 

@@ -12,6 +12,7 @@ from __future__ import annotations
 import os
 
 from pyspark.ml import PipelineModel
+from pyspark.ml.feature import SQLTransformer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,13 +35,15 @@ def _segments(prof: list[dict], names: dict[int, str], measures: list[str], tota
 
 def run_segmentation(spark: SparkSession, people: DataFrame, key: str, features: list[str], logged: list[str],
                      measures: list[str], flags: list[str], name_of, order_by: str, model_id: str, seed: int,
-                     k_values=K_GRID, restarts: int = 2, output: str | None = None, run_id: str | None = None,
-                     scalers=("standard",), share_bounds=None, resolve=None) -> DataFrame:
+                     k_values=K_GRID, restarts: int = 10, output: str | None = None, run_id: str | None = None,
+                     scalers=("standard",), share_bounds=None, resolve=None, before: list | None = None) -> DataFrame:
     """Fit, select, name, persist and record one segmentation; return the labelled persons.
 
     ``name_of`` names one cluster from its profile row; when the rule needs
     the whole set of profiles (a "top" cluster), ``resolve(profiles)``
-    returns that function instead.
+    returns that function instead. ``before`` are the fitted stages that turn a
+    raw person table into ``people``; they are saved with the model, so that
+    new persons are scored with the limits of the training persons.
     """
     people = clustering.cut_lineage(people)
     table = people
@@ -66,7 +69,7 @@ def run_segmentation(spark: SparkSession, people: DataFrame, key: str, features:
     root = output or outputs.output_root(spark)
     run = run_id or outputs.new_run_id()
     outputs.write_assignments(out.select(key, "cluster", "segment"), root, model_id, run)
-    clustering.pipeline(stages, best.model).write().overwrite().save(os.path.join(root, "models", model_id, run))
+    clustering.pipeline([*(before or []), *stages], best.model).write().overwrite().save(os.path.join(root, "models", model_id, run))
     total = sum(best.sizes.values())
     outputs.record_run(
         spark, root, model_id, run, "clustering",
@@ -95,7 +98,7 @@ def rfm_namer(p75_f: float, p75_m: float, med_f: float):
     return name
 
 
-def rfm_segmentation(spark: SparkSession, data_dir: str, seed: int = 42, restarts: int = 2,
+def rfm_segmentation(spark: SparkSession, data_dir: str, seed: int = 42, restarts: int = 10,
                      output: str | None = None) -> DataFrame:
     table = rfm.payments_rfm(spark, data_dir).select(
         "person_id", F.col("recency").cast("double").alias("recency_x"), "log_frequency", "log_monetary",
@@ -133,7 +136,7 @@ def value_namer(top_throughput: float):
     return name
 
 
-def value_segmentation(spark: SparkSession, data_dir: str, seed: int = 0, restarts: int = 2,
+def value_segmentation(spark: SparkSession, data_dir: str, seed: int = 0, restarts: int = 10,
                        output: str | None = None) -> DataFrame:
     people = persons.value_features(spark, data_dir)
     raw = people.select("person_id", *[F.col(c).alias(f"raw_{c}") for c in VALUE_FEATURES])
@@ -178,7 +181,7 @@ def lifecycle_name(r: dict) -> str:
     return "Salaried"
 
 
-def lifecycle_segmentation(spark: SparkSession, data_dir: str, seed: int = 0, restarts: int = 2,
+def lifecycle_segmentation(spark: SparkSession, data_dir: str, seed: int = 0, restarts: int = 10,
                            output: str | None = None) -> DataFrame:
     people = persons.lifecycle_features(spark, data_dir)
     table = people.select("person_id", *[F.col(c).cast("double").alias(c) for c in LIFECYCLE_FEATURES],
@@ -239,50 +242,53 @@ def pensioner_name(r: dict) -> str:
     return "Sporadic"
 
 
-def pensioner_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    raw = pensioner_matrix(spark, data_dir)
-    clipped, _ = winsorize(raw, PENSIONER_FEATURES)
-    return clipped.join(raw.select("person_id", *[F.col(c).alias(f"raw_{c}") for c in PENSIONER_FEATURES]),
-                        "person_id")
+def pensioner_table(spark: SparkSession, data_dir: str) -> tuple[DataFrame, SQLTransformer]:
+    """Clipped features beside the raw ones, and the clipping and logarithms as a stage for new persons."""
+    raw = clustering.cut_lineage(pensioner_matrix(spark, data_dir))
+    clipped, limits = winsorize(raw.select("*", *[F.col(c).alias(f"raw_{c}") for c in PENSIONER_FEATURES]),
+                                PENSIONER_FEATURES)
+    bounds = {r["feature"]: (float(r["p1"]), float(r["p99"])) for r in limits.collect()}   # one row per feature
+    exprs = []
+    for c in PENSIONER_FEATURES:
+        lo, hi = bounds[c]
+        x = f"least(greatest({c}, {lo!r}D), {hi!r}D)"
+        exprs.append(f"{f'log1p(greatest({x}, 0D))' if c in PENSIONER_LOGGED else x} AS {c}")
+    return clipped, SQLTransformer(statement=f"SELECT person_id, {', '.join(exprs)} FROM __THIS__")
 
 
-def pensioner_segmentation(spark: SparkSession, data_dir: str, seed: int = 42, restarts: int = 2,
-                           output: str | None = None) -> DataFrame:
-    table = pensioner_table(spark, data_dir)
+def pensioner_segmentation(spark: SparkSession, data_dir: str, seed: int = 42, restarts: int = 10,
+                           output: str | None = None, run_id: str | None = None) -> DataFrame:
+    table, limits = pensioner_table(spark, data_dir)
     out = run_segmentation(spark, table, "person_id", PENSIONER_FEATURES, PENSIONER_LOGGED,
                            [f"raw_{c}" for c in PENSIONER_FEATURES], [], pensioner_name, "raw_mean_month", "101", seed,
-                           k_values=range(3, 8), restarts=restarts, output=output, scalers=("standard", "robust"),
-                           share_bounds=(0.05, 0.5))
+                           k_values=range(3, 8), restarts=restarts, output=output, run_id=run_id,
+                           scalers=("standard", "robust"), share_bounds=(0.05, 0.5), before=[limits])
     return out.select("person_id", F.col("cluster").cast("int"), "segment")
 
 
 def score_saved_model(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
-    """Fit the pensioner segmentation, reload the saved pipeline and label the persons again.
+    """Fit the pensioner segmentation, reload the saved pipeline and label persons from their raw features.
 
-    Returns each person's training cluster beside the cluster the reloaded
-    pipeline gives; ``agrees`` must hold for every row.
+    Returns each person's training cluster beside the cluster that the reloaded
+    pipeline gives; ``agrees`` must hold for every row. The pipeline holds the
+    limits, the scaling and the centres, so it scores any set of persons alike.
     """
-    root = outputs.output_root(spark)
-    run = outputs.new_run_id()
-    trained = pensioner_segmentation(spark, data_dir, seed, output=root)
-    del trained
-    path = os.path.join(root, "models", "101")
-    latest = sorted(os.listdir(path))[-1] if os.path.isdir(path) else run
-    model = PipelineModel.load(os.path.join(path, latest))
-    table = pensioner_table(spark, data_dir)
-    for c in PENSIONER_LOGGED:
-        table = table.withColumn(c, F.log1p(F.greatest(F.col(c), F.lit(0.0))))
-    scored = model.transform(table).select("person_id", F.col("cluster").alias("scored_cluster"))
-    assigned = (spark.read.parquet(os.path.join(root, "assignments"))
-                .where((F.col("model_id") == "101") & (F.col("run_id") == latest))
-                .select("person_id", F.col("cluster").alias("trained_cluster"), "segment"))
-    return assigned.join(scored, "person_id").withColumn(
-        "agrees", F.col("trained_cluster") == F.col("scored_cluster"))
+    root, run = outputs.output_root(spark), outputs.new_run_id()
+    trained = pensioner_segmentation(spark, data_dir, seed, output=root, run_id=run)
+    model = PipelineModel.load(os.path.join(root, "models", "101", run))
+    scored = model.transform(pensioner_matrix(spark, data_dir)).select("person_id", F.col("cluster").alias("scored_cluster"))
+    return (trained.select("person_id", F.col("cluster").alias("trained_cluster"), "segment").join(scored, "person_id")
+            .withColumn("agrees", F.col("trained_cluster") == F.col("scored_cluster")))
+
 
+def hierarchical_segments(spark: SparkSession, data_dir: str, k: int | None = None, seed: int = 42) -> DataFrame:
+    """A divisive hierarchical partition of the pensioner features (second opinion on K-means).
 
-def hierarchical_segments(spark: SparkSession, data_dir: str, k: int = 4, seed: int = 42) -> DataFrame:
-    """A divisive hierarchical partition of the pensioner features at ``k`` (second opinion on K-means)."""
-    table = pensioner_table(spark, data_dir)
+    Without ``k`` it has as many parts as the pensioner segmentation chose.
+    """
+    if k is None:
+        k = pensioner_segmentation(spark, data_dir, seed).select("cluster").distinct().count()
+    table, _ = pensioner_table(spark, data_dir)
     for c in PENSIONER_LOGGED:
         table = table.withColumn(c, F.log1p(F.greatest(F.col(c), F.lit(0.0))))
     _, data = clustering.prepare(table, PENSIONER_FEATURES, "standard")
