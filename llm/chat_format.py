@@ -115,7 +115,8 @@ def read_conversations(formatted: DataFrame, template: Template = Template()) ->
     that share a number are taken in the order of role and text. Rows without a conversation id form one
     conversation with a null id.
     """
-    names = [x.split()[0] for x in READ_BACK.split(", ")]
+    kinds = {"long": pa.int64(), "string": pa.string(), "boolean": pa.bool_()}
+    shape = pa.schema([(name, kinds[kind]) for name, kind in (x.split() for x in READ_BACK.split(", "))])
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         current, done = None, []
@@ -126,10 +127,10 @@ def read_conversations(formatted: DataFrame, template: Template = Template()) ->
                     current = _Conversation(conv_id)
                 current.add(segments, template)
             if done:
-                yield pa.RecordBatch.from_pydict({n: [r[n] for r in done] for n in names})
+                yield pa.RecordBatch.from_pylist(done, schema=shape)
                 done = []
         if current:
-            yield pa.RecordBatch.from_pydict({n: [current.row()[n]] for n in names})
+            yield pa.RecordBatch.from_pylist([current.row()], schema=shape)
 
     ordered = formatted.repartition("conv_id").sortWithinPartitions(
         "conv_id", "turn", F.col("role"), F.col("segments").getItem(1)["piece"])

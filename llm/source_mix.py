@@ -128,15 +128,28 @@ def mix(docs: DataFrame) -> DataFrame:
             .drop("due", "base", "share", "_key", "extra", "n_docs"))
 
 
+def mixed(docs: DataFrame) -> DataFrame:
+    """doc_id, text_hash, size, source_size, target and copies of every row of ``docs``.
+
+    Rows that repeat id, source and text are one unit, taken together. A null text has no words.
+    """
+    key = F.struct("doc_id", "source", "text_hash")
+    rows = stored(sized(docs).withColumn("text_hash", F.xxhash64("text")).select("doc_id", "source", "text_hash", "size"))
+    units = stored(rows.groupBy(key.alias("key"), "source").agg(F.sum("size").alias("size")))
+    found = mix(units).select("key", "source_size", "target", "copies")
+    return rows.withColumn("key", key).join(found, "key").drop("key")
+
+
 def mix_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Words taken from every document of the corpus."""
-    docs = sized(read_documents(spark, data_dir)).select(F.col("doc_id").alias("key"), "source", "size")
-    return mix(stored(docs)).select(F.col("key").alias("doc_id"), "size", "source_size", "target",
-                                    (F.col("copies") * F.col("size")).alias("taken"))
+    return mixed(read_documents(spark, data_dir)).select("doc_id", "size", "source_size", "target",
+                                                         (F.col("copies") * F.col("size")).alias("taken"))
 
 
 def mixed_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """The documents that the mix takes, with their ``copies``; a document taken zero times is left out."""
-    sizes = stored(sized(docs).select(F.col("doc_id").alias("key"), "source", "size"))
-    copies = mix(sizes).where("copies > 0").select(F.col("key").alias("_key"), "copies")
-    return docs.join(copies, docs["doc_id"] == copies["_key"]).drop("_key")
+    taken = mixed(docs).where("copies > 0").select(
+        F.struct("doc_id", "source", "text_hash").alias("_unit"), F.col("copies").alias("_copies")).distinct()
+    unit = F.struct("doc_id", "source", F.xxhash64("text").alias("text_hash"))
+    return docs.withColumn("_key", unit).join(taken, F.col("_key") == F.col("_unit")).select(
+        *docs.columns, F.col("_copies").alias("copies"))
