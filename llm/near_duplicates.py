@@ -7,8 +7,10 @@ estimate is sharp for similar sets, and comparing two sketches takes a few machi
 
 A bucket of n documents is never turned into n * n pairs. First everyone is compared with one member of the
 bucket, which joins nearly all of a large group of copies. Then only members whose components still differ
-are compared: those outside the bucket's largest component with all others. Every link counts only when the
-full sets confirm it.
+are compared: those outside the bucket's largest component with all others. Most of these share a passage but
+are no copies, so they get a second bitmap in which every shingle of the set flips a bit. Its differing bits
+never exceed the shingles that differ, which rules such pairs out inside the join. Every link counts only when
+the full sets confirm it.
 """
 
 from __future__ import annotations
@@ -29,9 +31,11 @@ PERCENT = 75
 #: 128 samples in 32 bands of 4: two sets at 75 % similarity share no band in one of 200,000 cases.
 SAMPLES, BAND = 128, 4
 SKETCH_BITS = 512
-#: Differing bits up to which a pair goes on to the full sets. Pairs at 75 % similarity differ in 57 bits on
-#: average and pass 130 in less than one of a million cases; unrelated ones differ in 162.
-SKETCH_LIMIT = 130
+#: Differing bits up to which a pair goes on. Pairs at 75 % similarity differ in 57 bits on average and pass 100
+#: in less than one of a million cases; pairs at 50 % differ in 100, unrelated ones in 162.
+SKETCH_LIMIT = 100
+#: Bits of a set's own bitmap, and the shingles that it takes. Of larger sets it takes a half, a quarter and so on.
+PARITY_BITS, PARITY_ROOM = 2048, 1024
 
 SIGNATURES = "doc long, n long, set_a long, set_b long, bands array<long>, sketch array<long>"
 
@@ -112,14 +116,63 @@ def full_sets(docs: DataFrame) -> DataFrame:
     return docs.mapInArrow(work, "doc long, items array<long>")
 
 
+def parities(docs: DataFrame) -> DataFrame:
+    """(doc, level, extra, parity): bitmaps in which each shingle of the set flips a bit.
+
+    On level k only shingles whose hash ends in k zero bits take part. A set large enough to be similar to one of
+    the next level has an ``extra`` row there, so any two sets that are similar meet on a level.
+    """
+
+    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch):
+                sets, first = shingle_sets(scan(part.column(1), lower=True))
+                n, value = np.diff(first), mix(sets)
+                level = np.ceil(np.log2(np.maximum(n / PARITY_ROOM, 1))).astype(np.int64)
+                for more in (0, 1):
+                    some = np.flatnonzero((more == 0) | (100 * n >= PERCENT * PARITY_ROOM * 2 ** level))
+                    for begin in range(0, len(some), 256):
+                        own = some[begin:begin + 256]
+                        flips = np.zeros((len(own), PARITY_BITS), dtype=np.uint8)   # may run over, which keeps its parity
+                        for k, r in enumerate(own):
+                            v = value[first[r]:first[r + 1]]
+                            v = v[v & np.uint64((1 << int(level[r] + more)) - 1) == 0]
+                            np.add.at(flips[k], (v >> np.uint64(32)) % np.uint64(PARITY_BITS), 1)
+                        bits = pa.array(np.packbits(flips & 1).view(np.int64))
+                        lists = pa.ListArray.from_arrays(pa.array(np.arange(len(own) + 1) * (PARITY_BITS // 64), pa.int32()), bits)
+                        yield pa.RecordBatch.from_arrays([part.column(0).take(pa.array(own)), pa.array(level[own] + more),
+                                                          pa.array(np.full(len(own), more == 1)), lists],
+                                                         names=["doc", "level", "extra", "parity"])
+
+    return docs.mapInArrow(work, "doc long, level long, extra boolean, parity array<long>")
+
+
 def _plausible(a: str, b: str) -> Column:
-    """Could the pair reach the similarity, by set sizes and by sketches?"""
+    """Could the pair reach the similarity, by set sizes and by odd sketches?"""
     apart = sum((F.bit_count(F.col(f"{a}.sketch")[k].bitwiseXOR(F.col(f"{b}.sketch")[k])) for k in range(SKETCH_BITS // 64)),
                 F.lit(0))
     sizes = 100 * F.least(f"{a}.n", f"{b}.n") >= PERCENT * F.greatest(f"{a}.n", f"{b}.n")
     return sizes & (apart <= SKETCH_LIMIT)
 
 
+def _spread(name: str, bits: int) -> list[Column]:
+    """The words of a bitmap as columns of their own, which a join compares much faster than arrays."""
+    return [F.coalesce(F.col(name)[k], F.lit(0)).alias(f"{name}{k}") for k in range(bits // 64)]
+
+
+def _close(a: str, b: str) -> Column:
+    """Could a pair of the same level reach the similarity? Takes bitmaps as ``_spread`` makes them.
+
+    Bitmaps of whole sets never lose a similar pair. Of sampled ones, five deviations more than is due may differ.
+    """
+    apart = lambda name, bits: sum((F.bit_count(F.col(f"{a}.{name}{k}").bitwiseXOR(F.col(f"{b}.{name}{k}")))
+                                    for k in range(bits // 64)), F.lit(0))
+    sizes = 100 * F.least(f"{a}.n", f"{b}.n") >= PERCENT * F.greatest(f"{a}.n", f"{b}.n")
+    most = (100 - PERCENT) / (100 + PERCENT) * (F.col(f"{a}.n") + F.col(f"{b}.n")) / F.pow(F.lit(2.0), F.col(f"{a}.level"))
+    limit = most + F.when(F.col(f"{a}.level") > 0, 5 * F.sqrt(most)).otherwise(1e-6)
+    return sizes & (apart("sketch", SKETCH_BITS) <= SKETCH_LIMIT) & (apart("parity", PARITY_BITS) <= limit)
+
+
 def confirmed(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     """Those of ``pairs`` (a, b) whose full sets reach the similarity."""
     needed = pairs.select(F.col("a").alias("doc")).union(pairs.select(F.col("b").alias("doc"))).distinct()
@@ -134,7 +187,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     """One row per document: doc_id, n_shingles, component_id (the least id that links lead to) and kept.
 
     ``docs`` has doc_id and text. Documents without an id are not compared and keep a null component.
-    Repeated ids count as one document, that of the least text.
+    Rows that repeat an id count as one document, linked by any of their texts; the smallest set is counted.
     """
     texts = docs.where("doc_id is not null").select(F.col("doc_id").cast("long").alias("doc"), F.coalesce("text", F.lit("")).alias("text"))
     signed = stored(signatures(texts))
@@ -161,12 +214,16 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     parts = placed.groupBy("bucket", "component").agg(F.count(F.lit(1)).alias("size"))
     largest = parts.groupBy("bucket").agg(F.max(F.struct("size", "component"))["component"].alias("largest"),
                                           F.count(F.lit(1)).alias("parts")).where("parts > 1")
-    apart = stored(placed.join(largest, "bucket").join(sketches, "doc"))
+    apart = stored(placed.join(largest, "bucket"))
+    bitmaps = stored(parities(texts.join(apart.select("doc").distinct(), "doc", "left_semi")).distinct().join(sketches, "doc")
+                     .select("doc", "n", "level", "extra", "sketch", "parity"))
+    apart = apart.join(bitmaps, "doc").select("bucket", "doc", "component", "largest", "n", "level", "extra",
+                                              *_spread("sketch", SKETCH_BITS), *_spread("parity", PARITY_BITS))
     few, many = apart.where("component <> largest").alias("s"), apart.alias("t")
     # two members outside the largest component meet once, in the order of their components
     once = (F.col("t.component") == F.col("t.largest")) | (F.col("s.component") < F.col("t.component"))
-    more = few.join(many, (F.col("s.bucket") == F.col("t.bucket")) & (F.col("s.component") != F.col("t.component"))
-                    & once & _plausible("s", "t")).select(F.col("s.doc").alias("a"), F.col("t.doc").alias("b")).distinct()
+    meet = (F.col("s.bucket") == F.col("t.bucket")) & (F.col("s.level") == F.col("t.level")) & ~(F.col("s.extra") & F.col("t.extra"))
+    more = few.join(many, meet & (F.col("s.component") != F.col("t.component")) & once & _close("s", "t")).select(F.col("s.doc").alias("a"), F.col("t.doc").alias("b")).distinct()
     more = stored(confirmed(stored(more), texts))
     if not more.isEmpty():
         joined = stored(components(links.unionByName(more)))

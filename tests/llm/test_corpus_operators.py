@@ -97,6 +97,22 @@ def test_near_duplicates_match_brute_force(docs, rows):
             assert (got[a]["n_shingles"], got[a]["component_id"]) == (len(s), min(like, default=a))
 
 
+def test_copies_below_the_limit_share_a_passage_and_stay_apart(spark):
+    from conftest import prose
+    # made up: one passage in many texts; pairs lie on both sides of the limit, and two long texts are sampled
+    common, long = prose(70, 120), prose(71, 9000)
+    texts = {i: common + prose(100 + i, 8 + 4 * (i % 12)) for i in range(60)}
+    texts |= {60: long, 61: long[:8200] + prose(72, 700), 62: long[:6000] + prose(73, 2500)}
+    sets = {i: {tuple(w[k:k + 5]) for k in range(len(w) - 4)} for i, w in texts.items()}
+    least = {i: i for i in sets}
+    for _ in sets:
+        for a, s in sets.items():
+            least[a] = min(least[b] for b, t in sets.items() if 100 * len(s & t) >= 75 * len(s | t))
+    df = spark.createDataFrame([(i, " ".join(w)) for i, w in texts.items()], "doc_id long, text string")
+    assert {r["doc_id"]: r["component_id"] for r in near_duplicates.near_duplicates(df).collect()} == least
+    assert len(set(least.values())) > 5
+
+
 def test_components_of_a_chain_and_a_star(spark):
     links = [(i, i + 1) for i in range(40)] + [(100, 100 + i) for i in range(1, 50)]
     got = {r["node"]: r["component"] for r in components.components(spark.createDataFrame(links, "a long, b long")).collect()}
