@@ -116,7 +116,7 @@ def full_sets(docs: DataFrame) -> DataFrame:
     return docs.mapInArrow(work, "doc long, items array<long>")
 
 
-def parities(docs: DataFrame) -> DataFrame:
+def parities(sets: DataFrame) -> DataFrame:
     """(doc, level, extra, parity): bitmaps in which each shingle of the set flips a bit.
 
     On level k only shingles whose hash ends in k zero bits take part. A set large enough to be similar to one of
@@ -125,26 +125,26 @@ def parities(docs: DataFrame) -> DataFrame:
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch):
-                sets, first = shingle_sets(scan(part.column(1), lower=True))
-                n, value = np.diff(first), mix(sets)
+            for begin in range(0, batch.num_rows, 256):
+                part = batch.slice(begin, 256)
+                value = mix(part.column(1).flatten().to_numpy(zero_copy_only=False).view(np.uint64))
+                n = part.column(1).value_lengths().to_numpy(zero_copy_only=False).astype(np.int64)
+                first = np.concatenate([[0], np.cumsum(n)])
                 level = np.ceil(np.log2(np.maximum(n / PARITY_ROOM, 1))).astype(np.int64)
                 for more in (0, 1):
-                    some = np.flatnonzero((more == 0) | (100 * n >= PERCENT * PARITY_ROOM * 2 ** level))
-                    for begin in range(0, len(some), 256):
-                        own = some[begin:begin + 256]
-                        flips = np.zeros((len(own), PARITY_BITS), dtype=np.uint8)   # may run over, which keeps its parity
-                        for k, r in enumerate(own):
-                            v = value[first[r]:first[r + 1]]
-                            v = v[v & np.uint64((1 << int(level[r] + more)) - 1) == 0]
-                            np.add.at(flips[k], (v >> np.uint64(32)) % np.uint64(PARITY_BITS), 1)
-                        bits = pa.array(np.packbits(flips & 1).view(np.int64))
-                        lists = pa.ListArray.from_arrays(pa.array(np.arange(len(own) + 1) * (PARITY_BITS // 64), pa.int32()), bits)
-                        yield pa.RecordBatch.from_arrays([part.column(0).take(pa.array(own)), pa.array(level[own] + more),
-                                                          pa.array(np.full(len(own), more == 1)), lists],
-                                                         names=["doc", "level", "extra", "parity"])
-
-    return docs.mapInArrow(work, "doc long, level long, extra boolean, parity array<long>")
+                    own = np.flatnonzero((more == 0) | (100 * n >= PERCENT * PARITY_ROOM * 2 ** level))
+                    flips = np.zeros((len(own), PARITY_BITS), dtype=np.uint8)   # may run over, which keeps its parity
+                    for k, r in enumerate(own):
+                        v = value[first[r]:first[r + 1]]
+                        v = v[v & np.uint64((1 << int(level[r] + more)) - 1) == 0]
+                        np.add.at(flips[k], (v >> np.uint64(32)) % np.uint64(PARITY_BITS), 1)
+                    bits = pa.array(np.packbits(flips & 1).view(np.int64))
+                    lists = pa.ListArray.from_arrays(pa.array(np.arange(len(own) + 1) * (PARITY_BITS // 64), pa.int32()), bits)
+                    yield pa.RecordBatch.from_arrays([part.column(0).take(pa.array(own)), pa.array(level[own] + more),
+                                                      pa.array(np.full(len(own), more == 1)), lists],
+                                                     names=["doc", "level", "extra", "parity"])
+
+    return sets.select("doc", "items").mapInArrow(work, "doc long, level long, extra boolean, parity array<long>")
 
 
 def _plausible(a: str, b: str) -> Column:
@@ -173,10 +173,8 @@ def _close(a: str, b: str) -> Column:
     return sizes & (apart("sketch", SKETCH_BITS) <= SKETCH_LIMIT) & (apart("parity", PARITY_BITS) <= limit)
 
 
-def confirmed(pairs: DataFrame, texts: DataFrame) -> DataFrame:
-    """Those of ``pairs`` (a, b) whose full sets reach the similarity."""
-    needed = pairs.select(F.col("a").alias("doc")).union(pairs.select(F.col("b").alias("doc"))).distinct()
-    sets = stored(full_sets(texts.join(needed, "doc", "left_semi").select("doc", "text")))
+def confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """Those of ``pairs`` (a, b) whose full ``sets`` reach the similarity."""
     left, right = sets.select(F.col("doc").alias("a"), F.col("items").alias("x")), sets.select(F.col("doc").alias("b"), F.col("items").alias("y"))
     both = pairs.join(left, "a").join(right, "b")
     common = F.size(F.array_intersect("x", "y"))
@@ -204,8 +202,10 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
             sketches.select(F.col("doc").alias("b"), F.struct("n", "sketch").alias("t")), "b")
         return full.where(_plausible("s", "t")).select("a", "b")
 
+    # the texts are shuffled once, for the full sets of all documents that share a bucket
+    sets = stored(full_sets(texts.join(members.select("doc").distinct(), "doc", "left_semi")))
     links = stored(confirmed(stored(sifted(members.where("doc <> pivot").select(
-        F.col("doc").alias("a"), F.col("pivot").alias("b")).distinct())), texts))
+        F.col("doc").alias("a"), F.col("pivot").alias("b")).distinct())), sets))
     joined = stored(components(links))
 
     # members of a bucket that are still apart: those outside its largest component meet all others
@@ -215,7 +215,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     largest = parts.groupBy("bucket").agg(F.max(F.struct("size", "component"))["component"].alias("largest"),
                                           F.count(F.lit(1)).alias("parts")).where("parts > 1")
     apart = stored(placed.join(largest, "bucket"))
-    bitmaps = stored(parities(texts.join(apart.select("doc").distinct(), "doc", "left_semi")).distinct().join(sketches, "doc")
+    bitmaps = stored(parities(sets.join(apart.select("doc").distinct(), "doc", "left_semi")).distinct().join(sketches, "doc")
                      .select("doc", "n", "level", "extra", "sketch", "parity"))
     apart = apart.join(bitmaps, "doc").select("bucket", "doc", "component", "largest", "n", "level", "extra",
                                               *_spread("sketch", SKETCH_BITS), *_spread("parity", PARITY_BITS))
@@ -224,7 +224,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     once = (F.col("t.component") == F.col("t.largest")) | (F.col("s.component") < F.col("t.component"))
     meet = (F.col("s.bucket") == F.col("t.bucket")) & (F.col("s.level") == F.col("t.level")) & ~(F.col("s.extra") & F.col("t.extra"))
     more = few.join(many, meet & (F.col("s.component") != F.col("t.component")) & once & _close("s", "t")).select(F.col("s.doc").alias("a"), F.col("t.doc").alias("b")).distinct()
-    more = stored(confirmed(stored(more), texts))
+    more = stored(confirmed(stored(more), sets))
     if not more.isEmpty():
         joined = stored(components(links.unionByName(more)))
 
