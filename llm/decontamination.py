@@ -1,7 +1,7 @@
 """Find benchmark items in documents, word for word or paraphrased.
 
 Items and passages are compared as TF-IDF vectors in a latent space: a randomised singular value decomposition
-of the items' passages, with word weights from all documents. A passage whose cosine with an item is high is a
+of the items' passages, computed by Spark's tasks, with word weights from all documents. A passage whose cosine with an item is high is a
 candidate. It counts when the longest common subsequence covers most of the item, and most of the item's
 answer, its last part, as well.
 """
@@ -22,6 +22,7 @@ from llm.textscan import scan, slices
 #: Items looked for in one pass; a larger benchmark takes several.
 BLOCK = 4_000
 RANK = 256
+POWER_STEPS = 3
 COSINE = 0.45
 COMMON = 0.7
 #: The answer is the last third of an item.
@@ -45,28 +46,78 @@ def common_length(a: np.ndarray, b: np.ndarray) -> int:
     return len(a) - row.bit_count()
 
 
+def latent_words(entries: DataFrame, n_items: int, n_words: int) -> np.ndarray:
+    """Coordinates of all words, in their order, on the leading axes: a randomised singular value decomposition.
+
+    ``entries`` (word, item, value) are the TF-IDF matrix of the items. They are dealt by word, so each task holds
+    whole columns and adds its share to a table of items by axes. Spark's driver orthogonalises that table only.
+    """
+    rank = min(RANK, n_items, n_words)
+    dealt = entries.repartition("word")
+
+    def columns(batches: Iterator[pa.RecordBatch], basis: np.ndarray) -> tuple | None:
+        """Words of the part, their vectors in ``basis``, and for each entry its word's number, item and value."""
+        parts = [b for b in batches if b.num_rows]
+        if not parts:
+            return None
+        word, item, value = (np.concatenate([b.column(k).to_numpy() for b in parts]) for k in range(3))
+        order = np.argsort(word, kind="stable")
+        word, item, value = word[order], item[order], value[order]
+        first = np.concatenate([[True], word[1:] != word[:-1]])
+        return word[first], np.add.reduceat(value[:, None] * basis[item], np.flatnonzero(first)), np.cumsum(first) - 1, item, value
+
+    def stretched(basis: np.ndarray) -> np.ndarray:
+        def share(batches: Iterator[pa.RecordBatch]) -> np.ndarray | None:
+            found = columns(batches, basis)
+            if found is None:
+                return None
+            _, vectors, number, item, value = found
+            total = np.zeros((n_items, rank))
+            np.add.at(total, item, value[:, None] * vectors[number])
+            return total
+
+        return np.linalg.qr(array_sum(dealt, share).reshape(n_items, rank))[0]
+
+    basis = np.random.default_rng(5).normal(size=(n_items, rank))
+    for _ in range(POWER_STEPS):
+        basis = stretched(basis)
+
+    def vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found = columns(batches, basis)
+        if found is not None:
+            lists = pa.ListArray.from_arrays(pa.array(np.arange(len(found[0]) + 1) * rank, pa.int32()),
+                                             pa.array(found[1].astype(np.float32).ravel()))
+            yield pa.RecordBatch.from_arrays([pa.array(found[0]), lists], names=["word", "vector"])
+
+    table = dealt.mapInArrow(vectors, "word long, vector array<float>").toArrow().combine_chunks()
+    word = table.column("word").to_numpy().view(np.uint64)
+    found = pa.concat_arrays(table.column("vector").chunks).flatten().to_numpy().reshape(-1, rank)[np.argsort(word)]
+    # turn the vectors so that the axes have length one and stand at right angles
+    power, turn = np.linalg.eigh((found.T @ found).astype(np.float64))
+    real = power > 1e-6 * power[-1]
+    return found @ (turn[:, real] / np.sqrt(power[real])).astype(np.float32)
+
+
 class LatentItems:
     """Items of a block in the latent space of their own passages."""
 
-    def __init__(self, ids: np.ndarray, hashes: list[np.ndarray], vocabulary: np.ndarray, weight: np.ndarray):
+    def __init__(self, spark: SparkSession, ids: np.ndarray, hashes: list[np.ndarray], vocabulary: np.ndarray, weight: np.ndarray):
         self.ids, self.hashes, self.vocabulary = ids, hashes, vocabulary
         # words of no item weigh as an item's word does on average
         self.weight = np.append(weight, weight.mean()).astype(np.float32)
-        rows = np.zeros((len(ids), len(vocabulary)), dtype=np.float32)
-        for k, words in enumerate(hashes):
-            np.add.at(rows[k], np.searchsorted(vocabulary, words), 1)
-        rows *= weight
-        rows /= np.maximum(np.linalg.norm(rows, axis=1, keepdims=True), 1e-9)
-        rank = min(RANK, *rows.shape)
-        # randomised range finder with two power steps, then the small exact decomposition
-        basis = np.linalg.qr(rows @ np.random.default_rng(5).normal(size=(rows.shape[1], rank)).astype(np.float32))[0]
-        for _ in range(2):
-            basis = np.linalg.qr(rows @ (rows.T @ basis))[0]
-        _, _, self.axes = np.linalg.svd(basis.T @ rows, full_matrices=False)
-        items = rows @ self.axes.T
-        self.items = items / np.maximum(np.linalg.norm(items, axis=1, keepdims=True), 1e-9)
-        self.words = np.vstack([self.axes.T * weight[:, None], np.zeros((1, len(self.axes)))]).astype(np.float32)
         size = np.array([len(h) for h in hashes])
+        cell, n = np.unique(np.repeat(np.arange(len(ids)), size) * len(vocabulary)
+                            + np.searchsorted(vocabulary, np.concatenate(hashes)), return_counts=True)
+        item, word = np.divmod(cell, len(vocabulary))
+        value = n * weight[word]
+        value /= np.sqrt(np.bincount(item, weights=value ** 2))[item]
+        entries = spark.createDataFrame(pa.table({"word": vocabulary.view(np.int64)[word], "item": item, "value": value}))
+        axes = latent_words(entries, len(ids), len(vocabulary))
+        items = np.add.reduceat(value[:, None].astype(np.float32) * axes[word], np.searchsorted(item, np.arange(len(ids))))
+        # with more items than axes, part of an item lies outside the space; dividing by the part inside makes up
+        # for that, so a copy of the item has a cosine of one however large the benchmark is
+        self.items = items / np.maximum((items ** 2).sum(axis=1, keepdims=True), 1e-6)
+        self.words = np.vstack([axes * weight[:, None], np.zeros((1, axes.shape[1]))]).astype(np.float32)
         self.span = np.array(SPANS)[np.minimum(np.searchsorted(SPANS, size), len(SPANS) - 1)]
 
     def numbers(self, hashes: np.ndarray) -> np.ndarray:
@@ -151,7 +202,7 @@ def _find_block(texts: DataFrame, ids: np.ndarray, items: pa.Array) -> DataFrame
     counts = array_sum(texts.select("text"), documents_with)
     if counts is None:
         return texts.sparkSession.createDataFrame([], FOUND)
-    latent = LatentItems(ids[full], [hashes[k] for k in full], vocabulary,
+    latent = LatentItems(texts.sparkSession, ids[full], [hashes[k] for k in full], vocabulary,
                          np.log((counts[-1] + 1) / (counts[:-1] + 0.5)).clip(0.01))
     shared = texts.sparkSession.sparkContext.broadcast(latent)
 

@@ -169,6 +169,15 @@ def test_leaks_are_found_and_clean_texts_left_alone(spark):
     assert {(r["doc_id"], r["item_id"]) for r in got} == {(1, 9), (2, 9)}
 
 
+def test_items_are_found_when_the_benchmark_has_more_than_the_latent_space_has_axes(spark):
+    from conftest import prose
+    items = [prose(1000 + i, 40) for i in range(3 * decontamination.RANK)]
+    rows = [(i, " ".join(prose(5000 + i, 100) + items[i] + prose(7000 + i, 100))) for i in range(0, len(items), 12)]
+    benchmark = spark.createDataFrame([(i, " ".join(w)) for i, w in enumerate(items)], "item_id long, text string")
+    got = decontamination.find_items(spark.createDataFrame(rows, "doc_id long, text string"), benchmark).collect()
+    assert {(r["doc_id"], r["item_id"]) for r in got} == {(i, i) for i, _ in rows}
+
+
 def test_common_length_is_the_longest_common_subsequence():
     rng = np.random.default_rng(3)
     for _ in range(30):
