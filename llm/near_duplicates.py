@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from llm.common import read_documents, stored
+from llm.common import discard, read_documents, stored
 from llm.components import components
 from llm.textscan import Words, mix, run_hashes, scan, slices
 
@@ -225,6 +225,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     meet = (F.col("s.bucket") == F.col("t.bucket")) & (F.col("s.level") == F.col("t.level")) & ~(F.col("s.extra") & F.col("t.extra"))
     more = few.join(many, meet & (F.col("s.component") != F.col("t.component")) & once & _close("s", "t")).select(F.col("s.doc").alias("a"), F.col("t.doc").alias("b")).distinct()
     more = stored(confirmed(stored(more), sets))
+    discard(sets, bitmaps)   # as large as the texts, and every link is written by now
     if not more.isEmpty():
         joined = stored(components(links.unionByName(more)))
 

@@ -91,8 +91,10 @@ def judge(measured: DataFrame, host: str = "source") -> DataFrame:
     """Join the verdict of each document's host back and add ``host_rate`` and ``kept``.
 
     ``measured`` is read twice, so pass it stored. A document without a host stands on its own measures.
+    Verdicts are written first: with their size known, Spark sends few hosts to the documents and shuffles the
+    documents by host only where there are too many for that.
     """
-    verdicts = host_verdicts(measured, host).select("host", "host_rate", "host_failed")
+    verdicts = stored(host_verdicts(measured, host).select("host", "host_rate", "host_failed"))
     return (measured.join(verdicts, measured[host] == verdicts["host"], "left").drop("host")
             .withColumn("kept", ~F.col("base_failed") & ~F.coalesce(F.col("host_failed"), F.lit(False)))
             .drop("host_failed"))
@@ -108,6 +110,7 @@ def rule_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def keep_sound(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that pass the rules, with their own columns."""
     own = F.struct(*[F.col(c) for c in docs.columns])
-    rows = docs.select(own.alias("row"), F.col("source"), F.col("text"))
-    judged = judge(stored(measure(rows).drop("text")))
+    measured = measure(docs.select(own.alias("row"), F.col("source"), F.col("text"))).drop("text")
+    # a document that fails by itself still counts for its host, but its text is no longer needed
+    judged = judge(stored(measured.withColumn("row", F.when(~F.col("base_failed"), F.col("row")))))
     return judged.where("kept").select("row.*")
