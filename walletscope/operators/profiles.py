@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from walletscope.functions import contributors, entities, periods, taxonomy
 from walletscope.operators import panels
-from walletscope.operators.common import zero_divide
+from walletscope.operators.common import attach_totals, entropy_of, zero_divide
 
 SCHEMES = ("pension", "health", "fund", "risk")
 EPS = 1e-9
@@ -150,6 +150,43 @@ def spend_shares(payments: DataFrame) -> DataFrame:
         (ent / F.lit(math.log(len(taxonomy.BLOCKS)))).alias("entropy"))
 
 
+def consumption_profile(payments: DataFrame, contributions: DataFrame, transfers: DataFrame) -> DataFrame:
+    """How each payer spends, beside what the person declares and moves by transfer.
+
+    Recency is counted in days from the first of the person's last month to the first of the latest month of all.
+    Persons without contributions or transfers have zeros there, and no spend rate without declared income.
+    """
+    rows = payments.select("person_id", "period", "merchant", F.coalesce("amount", F.lit(0.0)).alias("amount"),
+                           taxonomy.merchant_category(F.col("merchant")).alias("_category"))
+    own = [F.col("_category") == c for c in taxonomy.CATEGORIES]
+    per = rows.groupBy("person_id").agg(
+        F.count(F.lit(1)).alias("rows"), F.sum("amount").alias("spend"), F.avg("amount").alias("mean_amount"),
+        F.median("amount").alias("median_amount"), F.coalesce(F.stddev_samp("amount"), F.lit(0.0)).alias("std_amount"),
+        F.count_distinct("merchant").alias("merchants"), F.size(F.collect_set("period")).cast("long").alias("months"),
+        F.max("period").alias("_last"),
+        F.array(*[F.sum(F.when(x, F.col("amount")).otherwise(0.0)) for x in own]).alias("_spend"),
+        F.array(*[F.count_if(x) for x in own]).alias("_count"))
+    declared = monthly_declared(contributions).groupBy("person_id").agg(
+        F.avg("declared").alias("_declared"), F.count(F.lit(1)).alias("_declared_months"))
+    moved = panels.transfers_panel(transfers).groupBy("person_id").agg(
+        F.avg("received").alias("_received"), F.avg("sent").alias("_sent"))
+    j = attach_totals(per, rows.agg(F.max("period").alias("_end"))).join(declared, "person_id", "left").join(
+        moved, "person_id", "left")
+    first_day = lambda period: F.to_date(F.concat(period, F.lit("-01")))
+    names = F.array(*[F.lit(c) for c in taxonomy.CATEGORIES])
+    zero = lambda name: F.coalesce(F.col(f"_{name}"), F.lit(0)).alias(name)
+    return j.select(
+        "person_id", F.date_diff(first_day(F.col("_end")), first_day(F.col("_last"))).alias("recency_days"),
+        "rows", "spend", "mean_amount", "median_amount", "std_amount", "merchants",
+        F.size(F.filter("_count", lambda n: n > 0)).cast("long").alias("categories"), "months",
+        (F.col("rows") / F.col("months")).alias("rows_per_month"),
+        zero_divide(F.col("std_amount"), F.col("mean_amount")).alias("amount_variation"),
+        F.map_from_arrays(names, "_spend").alias("category_spend"), F.map_from_arrays(names, "_count").alias("category_rows"),
+        entropy_of(F.col("_spend"), len(taxonomy.CATEGORIES)).alias("entropy"),
+        zero("declared"), zero("declared_months"), zero("received"), zero("sent"),
+        F.try_divide(F.col("spend") / F.col("months"), F.when(F.col("_declared") > 0, F.col("_declared"))).alias("spend_rate"))
+
+
 def entity_affinity(payments: DataFrame) -> DataFrame:
     d = entities.decode_target_entity(F.col("merchant"))
     amount = F.coalesce(F.col("amount"), F.lit(0.0))

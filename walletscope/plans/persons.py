@@ -66,6 +66,11 @@ def spend_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiles.spend_shares(_clean(spark, data_dir, "payments", WINDOW))
 
 
+def consumption_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spending profile of every payer with declared income and transfers beside it."""
+    return profiles.consumption_profile(*[_clean(spark, data_dir, s) for s in ("payments", "contributions", "transfers")])
+
+
 def entity_affinity(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiles.entity_affinity(_clean(spark, data_dir, "payments", WINDOW))
 
