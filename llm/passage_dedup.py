@@ -28,7 +28,9 @@ def deep_nodes(opened: Opened) -> np.ndarray:
         order = np.argsort(node, kind="stable")
         suffixes, node = suffixes[order], node[order]
         same = node[1:] == node[:-1]
-        inner = np.concatenate([same, [False]]) | np.concatenate([[False], same])
+        inner = np.zeros(len(node), dtype=bool)   # none may be left of the depth before
+        inner[1:] |= same
+        inner[:-1] |= same
         suffixes, node = suffixes[inner], node[inner]
     found = np.zeros(len(opened.at), dtype=np.uint8)
     if len(node):

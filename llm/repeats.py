@@ -9,8 +9,9 @@ becomes a few *stretches* of windows with a common anchor, one short row each:
 * only the stretches in between, at the edges of repeated passages, are opened and looked at window by
   window, together with one copy of each other stretch around the same anchor.
 
-Nothing is sampled: each window is decided. Groups of an anchor that hold very many different stretches are
-split over several buckets by window, so no task has to hold a whole group.
+Nothing is sampled: each window is decided. Stretches around an anchor that occurs very often are not brought
+together. Each of their windows becomes a short row instead, and equal windows are counted by their hash, so no
+task has to hold such a group.
 """
 
 from __future__ import annotations
@@ -24,15 +25,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, LongType, StructField, StructType
 
-from llm.common import stored
+from llm.common import discard, stored
 from llm.textscan import mix, run_hashes, scan, slices, sliding_argmin, span_hashes, text_bytes
 
-#: Different stretches around one anchor that a bucket holds.
+#: Stretches around one anchor that a bucket holds at most; those of a larger group are dealt window by window.
 BUCKET_STRETCHES = 20_000
 LAST = (1 << 63) - 1
 
 STRETCHES = "doc long, text_hash long, start long, n long, anchor long, whole long"
-OPENED = "bucket long, salt long, salts long, doc long, text_hash long, start long, n long, content binary"
+OPENED = "bucket long, doc long, text_hash long, start long, n long, content binary"
+WINDOWS = "window long, doc long, text_hash long, start long"
 FOUND = "doc long, text_hash long, start long, marks binary"
 
 
@@ -95,7 +97,7 @@ def stretches(texts: DataFrame, unit: Unit) -> DataFrame:
 def opened(texts: DataFrame, wanted: DataFrame, unit: Unit) -> DataFrame:
     """The content of ``wanted`` stretches, dealt to the buckets of their anchors.
 
-    ``wanted`` has one row per text: doc, text_hash and ``parts``, an array of (start, n, anchor, salts).
+    ``wanted`` has one row per text: doc, text_hash and ``parts``, an array of (start, n, anchor).
     """
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -108,15 +110,46 @@ def opened(texts: DataFrame, wanted: DataFrame, unit: Unit) -> DataFrame:
                     for p in parts:
                         begin = first[k] + p["start"]
                         content = values[begin:begin + p["n"] + unit.window - 1].tobytes()
-                        rows += [(p["anchor"], s, p["salts"], doc, text_hash, p["start"], p["n"], content)
-                                 for s in range(p["salts"])]
+                        rows.append((p["anchor"], doc, text_hash, p["start"], p["n"], content))
                 if rows:
                     yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows)],
-                                                     names=["bucket", "salt", "salts", "doc", "text_hash", "start", "n", "content"])
+                                                     names=["bucket", "doc", "text_hash", "start", "n", "content"])
 
     return texts.join(wanted, ["doc", "text_hash"]).select("doc", "text_hash", "text", "parts").mapInArrow(work, OPENED)
 
 
+def windows(texts: DataFrame, wanted: DataFrame, unit: Unit) -> DataFrame:
+    """A row with the hash of each window of ``wanted`` stretches, which are given as for ``opened``."""
+
+    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch):
+                values, first = unit.values(part.column(2))
+                parts = [(k, p["start"], p["n"]) for k, own in enumerate(part.column(3).to_pylist()) for p in own]
+                row, start, n = np.array(parts, dtype=np.int64).T
+                within = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
+                row, start = np.repeat(row, n), np.repeat(start, n) + within
+                owner = pa.array(row)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(_signed(run_hashes(values, unit.window)[first[row] + start])), part.column(0).take(owner),
+                     part.column(1).take(owner), pa.array(start)], names=["window", "doc", "text_hash", "start"])
+
+    return texts.join(wanted, ["doc", "text_hash"]).select("doc", "text_hash", "text", "parts").mapInArrow(work, WINDOWS)
+
+
+def repeated_windows(texts: DataFrame, wanted: DataFrame, unit: Unit, earlier: bool) -> DataFrame:
+    """Windows of ``wanted`` stretches that are repeated, as spans of one window.
+
+    Equal windows are counted before they are dealt. Both tables are stored so that Spark can split the join
+    where a window has very many copies.
+    """
+    rows = stored(windows(texts, wanted, unit))
+    counts = stored(rows.groupBy("window").agg(F.count(F.lit(1)).alias("copies"), F.min("doc").alias("least")).where("copies > 1"))
+    found = rows.join(counts, "window")
+    found = found.where("least < doc") if earlier else found
+    return found.select("doc", "text_hash", "start", F.lit(1).cast("long").alias("n"), F.lit(None).cast("binary").alias("marks"))
+
+
 @dataclass
 class Opened:
     """Opened stretches of one or more whole buckets, their windows laid end to end."""
@@ -144,12 +177,7 @@ def _decided(batches: Iterator[pa.RecordBatch], unit: Unit, decide: Callable,
         first = np.concatenate([[0], np.cumsum(n)])
         at = np.repeat(begin - first[:-1], n) + np.arange(first[-1])
         each = lambda name: np.repeat(np.array([r[name] for r in rows]), n)
-        salts, own = each("salts"), np.ones(len(at), dtype=bool)
-        if salts.max() > 1:   # a split group: this bucket looks after its share of the windows
-            own = run_hashes(values, unit.window)[at] % salts.astype(np.uint64) == each("salt").astype(np.uint64)
-        bucket = mix(each("bucket").view(np.uint64) + each("salt").astype(np.uint64))
-        marks = np.zeros(len(at), dtype=np.uint8)
-        marks[own] = decide(Opened(each("doc")[own], bucket[own], values, at[own], unit))
+        marks = decide(Opened(each("doc"), mix(each("bucket").view(np.uint64)), values, at, unit))
         hit = [k for k in range(len(rows)) if marks[first[k]:first[k + 1]].any()]
         if hit:
             yield pa.RecordBatch.from_pydict({
@@ -159,12 +187,12 @@ def _decided(batches: Iterator[pa.RecordBatch], unit: Unit, decide: Callable,
     held, size, last = [], 0, None
     for batch in batches:
         for row in batch.to_pylist():
-            if size > most and (row["bucket"], row["salt"]) != last:
+            if size > most and row["bucket"] != last:
                 yield from flush(held)
                 held, size = [], 0
             held.append(row)
             size += len(row["content"]) * (16 if unit.kind == "bytes" else 2)
-            last = (row["bucket"], row["salt"])
+            last = row["bucket"]
     if held:
         yield from flush(held)
 
@@ -178,31 +206,33 @@ def find_repeats(texts: DataFrame, unit: Unit, earlier: bool, decide: Callable)
     it starts anywhere else. ``decide`` gets the opened windows of whole buckets and tells which of them are repeated.
     """
     rows = stored(stretches(texts, unit))
-    kinds = rows.groupBy("anchor", "whole").agg(
-        F.count(F.lit(1)).alias("copies"), F.min(F.struct("doc", "text_hash", "start", "n")).alias("first"))
-    kinds = stored(kinds)
-    groups = kinds.groupBy("anchor").agg(F.sum("copies").alias("all"), F.count(F.lit(1)).alias("kinds"),
-                                         F.min("first.doc").alias("least"))
-    groups = groups.where("all > 1").withColumn("salts", F.ceil(F.col("kinds") / BUCKET_STRETCHES))
-    kinds = stored(kinds.join(groups, "anchor"))
+    copies = stored(rows.groupBy("anchor", "whole").agg(
+        F.count(F.lit(1)).alias("copies"), F.min(F.struct("doc", "text_hash", "start", "n")).alias("first")))
+    groups = copies.groupBy("anchor").agg(F.sum("copies").alias("all"), F.count(F.lit(1)).alias("kinds"),
+                                          F.min("first.doc").alias("least"))
+    groups = groups.where("all > 1").withColumn("large", F.col("all") > BUCKET_STRETCHES)
+    kinds = stored(copies.join(groups, "anchor"))
     # what is known of a stretch from its copies alone
-    known = kinds.select("anchor", "whole", F.col("copies"), F.col("first.doc").alias("first_doc"), "least", "kinds", "salts")
+    known = kinds.select("anchor", "whole", F.col("copies"), F.col("first.doc").alias("first_doc"), "least", "kinds", "large")
     marked = rows.join(known, ["anchor", "whole"])
     repeated = (F.col("first_doc") < F.col("doc")) if earlier else (F.col("copies") > 1)
     hopeless = (F.col("least") >= F.col("doc")) if earlier else (F.col("kinds") < 2)
     marked = stored(marked.withColumn("state", F.when(repeated, "repeated").when(hopeless, "single").otherwise("open"))
-                          .where("state != 'single'").select("doc", "text_hash", "start", "n", "anchor", "whole", "salts", "state"))
+                          .where("state != 'single'").select("doc", "text_hash", "start", "n", "anchor", "whole", "large", "state"))
+    discard(rows, copies)
     open_rows = marked.where("state = 'open'")
     # around an open stretch, one copy of every other kind is enough to compare with
     around = kinds.join(open_rows.select("anchor").distinct(), "anchor", "left_semi").select(
         F.col("first.doc").alias("doc"), F.col("first.text_hash").alias("text_hash"), F.col("first.start").alias("start"),
-        F.col("first.n").alias("n"), "anchor", "salts")
-    wanted = (open_rows.select("doc", "text_hash", "start", "n", "anchor", "salts").union(around).distinct()
-              .groupBy("doc", "text_hash").agg(F.collect_list(F.struct("start", "n", "anchor", "salts")).alias("parts")))
-    dealt = opened(texts, wanted, unit).repartition("bucket", "salt").sortWithinPartitions("bucket", "salt")
+        F.col("first.n").alias("n"), "anchor", "large")
+    wanted = open_rows.select("doc", "text_hash", "start", "n", "anchor", "large").union(around).distinct()
+    by_text = lambda some: some.groupBy("doc", "text_hash").agg(F.collect_list(F.struct("start", "n", "anchor")).alias("parts"))
+    dealt = opened(texts, by_text(wanted.where("not large")), unit).repartition("bucket").sortWithinPartitions("bucket")
     found = dealt.mapInArrow(lambda batches: _decided(batches, unit, decide), FOUND)
     spans = found.select("doc", "text_hash", "start", F.lit(0).cast("long").alias("n"), "marks").unionByName(
         marked.where("state = 'repeated'").select("doc", "text_hash", "start", "n", F.lit(None).cast("binary").alias("marks")))
+    if not open_rows.where("large").isEmpty():
+        spans = spans.unionByName(repeated_windows(texts, stored(by_text(wanted.where("large"))), unit, earlier))
     return spans.groupBy("doc", "text_hash").agg(F.collect_list(F.struct("start", "n", "marks")).alias("spans"))
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from llm import (chat_format, components, decontamination, license_scan, near_duplicates, passage_dedup, quality_rules,
-                 source_mix, text_index, text_likelihood, text_quality)
+                 repeats, source_mix, text_index, text_likelihood, text_quality)
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -73,6 +73,20 @@ def test_long_strings_match_brute_force(docs, rows):
         assert bytes(got[doc_id]["kept"]) == bytes(kept)
 
 
+@pytest.mark.parametrize("remove", [passage_dedup.remove_passages, text_index.remove_matches])
+def test_a_passage_in_many_texts_is_dealt_by_window(spark, monkeypatch, remove):
+    from conftest import prose
+    common = prose(80, 120)
+    rows = [(i, " ".join(prose(200 + i, 60) + common[i % 5:] + prose(300 + i, 60))) for i in range(40)]
+    df = spark.createDataFrame(rows, "doc_id long, text string")
+    cut = lambda: {r["row"]["doc_id"]: (bytes(r["kept"]), r["n_removed"], r["n_spans"]) for r in remove(df).collect()}
+    together, tables, opened = cut(), [], repeats.opened
+    monkeypatch.setattr(repeats, "BUCKET_STRETCHES", 10)
+    monkeypatch.setattr(repeats, "opened", lambda *args: tables.append(opened(*args)) or tables[-1])
+    assert cut() == together and sum(n > 0 for _, n, _ in together.values()) >= 39
+    assert all(r["count"] <= 10 for r in tables[0].groupBy("bucket").count().collect())
+
+
 def test_index_family_marks_matches_across_batches():
     rng = np.random.default_rng(0)
     prints = rng.integers(0, 5000, 9000).astype(np.uint64)
