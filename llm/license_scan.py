@@ -2,7 +2,9 @@
 
 A template is ordinary text with two marks: ``[...]`` is wording that may be left out, and ``<n>`` stands
 for up to n words of any kind (names, years). Templates compile to small token automata. A notice counts
-when all its mandatory words stand in order and match exactly, however the optional parts are filled.
+when all its mandatory words stand in order and match exactly, however the optional parts are filled. Of the
+notices that start at one word the longest counts, so a restricted variant does not pass for the freer license.
+The MIT and BSD licenses are compared as whole texts; the others are known by their name or usual notice.
 Texts are scanned as word hashes, so automata only run where a template's first word occurs.
 """
 
@@ -26,21 +28,49 @@ PHRASES = {
     "cc by nc": "cc-by-nc",
 }
 
+_BSD_START = ("redistribution and use in source and binary forms with or without modification are permitted provided that the "
+              "following conditions are met [1] [a] redistributions of source code must retain the above copyright notice this "
+              "list of conditions and the following disclaimer [2] [b] redistributions in binary form must reproduce the above "
+              "copyright notice this list of conditions and the following disclaimer in the documentation and or other materials "
+              "provided with the distribution ")
+_BSD_ADVERTISING = ("[3] [c] all advertising materials mentioning features or use of this software must display the following "
+                    "acknowledgement this product includes software developed by <20> ")
+_BSD_END = ("[3] [4] [c] [d] [neither the name of <15> nor the names of <3> contributors may be used to endorse or promote products "
+            "derived from this software without specific prior written permission] this software is provided by <15> as is "
+            "and any express or implied warranties including but not limited to the implied warranties of merchantability and "
+            "fitness for a particular purpose are disclaimed in no event shall <15> be liable for any direct indirect incidental "
+            "special exemplary or consequential damages including but not limited to procurement of substitute goods or "
+            "services loss of use data or profits or business interruption however caused and on any theory of liability "
+            "whether in contract strict liability or tort including negligence or otherwise arising in any way out of the use "
+            "of this software even if advised of the possibility of such damage")
+_MIT = ("permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation "
+        "files the software to deal in the software without restriction including without limitation the rights to use copy "
+        "modify merge publish distribute sublicense and or sell copies of the software and to permit persons to whom the "
+        "software is furnished to do so subject to the following conditions the above copyright notice and this permission "
+        "notice [including the next paragraph] shall be included in all copies or substantial portions of the software the "
+        "software is provided as is without warranty of any kind express or implied including but not limited to the "
+        "warranties of merchantability fitness for a particular purpose and noninfringement in no event shall <15> be liable "
+        "for any claim damages or other liability whether in an action of contract tort or otherwise arising from out of or in "
+        "connection with the software or the use or other dealings in the software")
+
 #: Notices in common use, by the label they give.
 TEMPLATES = {
     "apache-2": ["licensed under the apache license version 2 [0] [the license]"],
-    "bsd": ["redistribution and use in source and binary forms with or without modification are permitted",
-            "[released] under the [<1>] bsd [2] [3] [clause] license"],
+    "bsd": [_BSD_START + _BSD_END, "[released] under the [<1>] bsd [2] [3] [clause] license"],
+    "bsd-4": [_BSD_START + _BSD_ADVERTISING + _BSD_END],
     "cc-by": ["licensed under [a] [the] cc by [4] [3] [0] [license]",
               "creative commons attribution [4] [3] [0] [international] license"],
     "cc-by-nc": ["licensed under [a] [the] cc by nc [4] [3] [0]",
                  "creative commons attribution noncommercial [4] [3] [0] [international] license"],
+    **{f"cc-by-{short.replace(' ', '-')}": [f"licensed under [a] [the] cc by {short} [4] [3] [0] [license]",
+                                            f"creative commons attribution {long} [4] [3] [0] [international] license"]
+       for short, long in {"sa": "sharealike", "nd": "noderivatives", "nc sa": "noncommercial sharealike",
+                           "nc nd": "noncommercial noderivatives"}.items()},
     "gpl": ["licensed under the gnu general public license [version] [v] [2] [3]",
             "you can redistribute it and or modify it under the terms of the gnu general public license"],
     "gpl-3": ["gnu general public license [as published by the free software foundation either] version 3"],
     "lgpl": ["gnu lesser general public license [version] [2] [3]"],
-    "mit": ["[released] under the [terms of the] mit license",
-            "permission is hereby granted free of charge to any person obtaining a copy of this software"],
+    "mit": ["[released] under the [terms of the] mit license", _MIT],
     "mpl-2": ["mozilla public license [v] [version] 2 [0]"],
 }
 
@@ -72,16 +102,16 @@ class Automaton:
         self.accepting = open_ends
         self.first = {w for w, _ in self.steps[0]}
 
-    def match(self, words: np.ndarray) -> bool:
-        """Does a notice start with the first of ``words``?"""
-        states = {0}
-        for word in words:
-            if states & self.accepting:
-                return True
+    def match(self, words: np.ndarray) -> int:
+        """Length of the longest notice that starts with the first of ``words``; 0 if none does."""
+        states, longest = {0}, 0
+        for n, word in enumerate(words, 1):
             states = {to for s in states for w, to in self.steps[s] if w in (ANY, word)}
             if not states:
-                return False
-        return bool(states & self.accepting)
+                break
+            if states & self.accepting:
+                longest = n
+        return longest
 
 
 class Scanner:
@@ -90,9 +120,12 @@ class Scanner:
     def __init__(self, phrases: dict[str, str] = PHRASES, templates: dict[str, list[str]] = TEMPLATES):
         all_text = " ".join([*phrases, *(t for ts in templates.values() for t in ts)])
         words = sorted(set(re.findall(r"[a-z0-9]+", re.sub(r"<\d+>", " ", all_text))))
-        hashes = scan(pa.array(words), LETTER_OR_DIGIT).hashes()
+        # curly quotes count as letters; templates, unlike phrases, take a quoted word for the word itself
+        forms = [form.format(w) for form in ("{}", "\u201c{}", "{}\u201d", "\u201c{}\u201d") for w in words]
+        hashes = scan(pa.array(forms), LETTER_OR_DIGIT).hashes()
         order = np.argsort(hashes)
-        self.known, self.number = hashes[order], order + 1
+        self.size = len(words) + 1
+        self.known, self.number = hashes[order], (order // len(words)) * self.size + order % len(words) + 1
         number = {w: k + 1 for k, w in enumerate(words)}
         self.phrases = [(np.array([number[w] for w in p.split()]), label) for p, label in phrases.items()]
         self.automata = [(Automaton(t, number), label) for label, ts in templates.items() for t in ts]
@@ -135,15 +168,17 @@ class Scanner:
         found = {r: set(labels) for r, labels in base.items()}
         best = {r: min(len(p) for p, label in self.phrases if label in labels) for r, labels in base.items()}
         # two known words in a row: ordinary prose hardly ever starts an automaton
+        numbers = numbers % self.size
         starts = np.flatnonzero(np.isin(numbers[:-1], list(self.begins)) & (numbers[1:] > 0)) if len(numbers) > 1 else []
         for at in starts:
             r = int(row[at])
             piece = numbers[at:min(at + self.longest, first[r + 1])]
-            for k in self.begins[int(numbers[at])]:
+            lengths = {k: self.automata[k][0].match(piece) for k in self.begins[int(numbers[at])]}
+            longest = max(lengths.values())
+            for k in (k for k, n in lengths.items() if n == longest > 0):
                 automaton, label = self.automata[k]
-                if automaton.match(piece):
-                    found.setdefault(r, set()).add(label)
-                    best[r] = max(best.get(r, 0), automaton.mandatory)
+                found.setdefault(r, set()).add(label)
+                best[r] = max(best.get(r, 0), automaton.mandatory)
         joined = lambda of: [",".join(sorted(of.get(r, ()))) for r in range(n_docs)]
         hit = count > 0
         return {"n_words": words.counts, "n_base": count,

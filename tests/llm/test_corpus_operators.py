@@ -7,6 +7,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -211,7 +212,19 @@ def test_license_notices(spark):
     got = {r["doc_id"]: (r["n_base"], r["first_word"], r["last_word"], r["base_labels"], r["labels"])
            for r in license_scan.scan_licenses(df).collect()}
     assert got == {1: (1, 3, 3, "apache-2", "apache-2"), 2: (3, 0, 6, "cc-by-nc,mit", "cc-by-nc,mit"), 3: (0, None, None, "", ""),
-                   4: (0, None, None, "", ""), 5: (0, None, None, "", "bsd"), 6: (0, None, None, "", "")}
+                   4: (0, None, None, "", ""), 5: (0, None, None, "", ""), 6: (0, None, None, "", "")}
+
+
+def test_license_texts_count_as_a_whole_and_restricted_variants_apart():
+    plain = lambda t: re.sub(r"<\d+>", "Some Holder", t).replace("[", "").replace("]", "")
+    mit, bsd = plain(license_scan._MIT), plain(license_scan._BSD_START + license_scan._BSD_END)
+    # made up for the test: license texts with changed or added terms
+    texts = {mit: "mit", mit.replace("as is", "\u201cAS IS\u201d"): "mit", mit.replace("without restriction", "for good only"): "",
+             bsd: "bsd", bsd.replace("this software is provided", "no use in weapons this software is provided"): "",
+             plain(license_scan._BSD_START + license_scan._BSD_ADVERTISING + license_scan._BSD_END): "bsd-4",
+             "licensed under CC BY 4.0": "cc-by", "licensed under CC BY-NC 4.0": "cc-by-nc", "licensed under a CC BY-SA 4.0 license": "cc-by-sa",
+             "Creative Commons Attribution-NoDerivatives 4.0 International License": "cc-by-nd"}
+    assert license_scan.Scanner().scan(pa.array(list(texts)))["labels"] == list(texts.values())
 
 
 def test_chats_read_back_exactly(spark):
