@@ -2,7 +2,7 @@
 
 Items and passages are compared as TF-IDF vectors in a latent space: a randomised singular value decomposition
 of the items' passages, computed by Spark's tasks, with word weights from all documents. A passage whose cosine with an item is high is a
-candidate. It counts when the longest common subsequence covers most of the item, and most of the item's
+candidate. Items longer than the longest passage are looked for in pieces. A candidate counts when the longest common subsequence covers most of the item, and most of the item's
 answer, its last part, as well.
 """
 
@@ -16,10 +16,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from llm.common import array_sum, read_documents
+from llm.common import BLANK, array_sum, read_documents
 from llm.textscan import scan, slices
 
-#: Items looked for in one pass; a larger benchmark takes several.
+#: Items, or pieces of long ones, looked for in one pass; a larger benchmark takes several.
 BLOCK = 4_000
 RANK = 256
 POWER_STEPS = 3
@@ -27,7 +27,7 @@ COSINE = 0.45
 COMMON = 0.7
 #: The answer is the last third of an item.
 ANSWER, ANSWER_COMMON = 1 / 3, 0.6
-#: Words in a passage. An item is compared with passages of the next span up, which start every quarter span.
+#: Words in a passage. An item or piece is compared with passages of the next span up, which start every quarter span.
 SPANS = (8, 16, 32, 64, 128, 256)
 
 FOUND = "doc_id long, item_id long, common double, first_word long"
@@ -103,17 +103,22 @@ class LatentItems:
 
     def __init__(self, spark: SparkSession, ids: np.ndarray, hashes: list[np.ndarray], vocabulary: np.ndarray, weight: np.ndarray):
         self.ids, self.hashes, self.vocabulary = ids, hashes, vocabulary
+        cut = [np.array_split(h, -(-len(h) // SPANS[-1])) for h in hashes]
+        pieces = [piece for own in cut for piece in own]
+        # item of each piece, and where in the item the piece begins
+        self.item = np.repeat(np.arange(len(ids)), [len(own) for own in cut])
+        self.offset = np.concatenate([np.cumsum([0, *map(len, own[:-1])]) for own in cut])
         # words of no item weigh as an item's word does on average
         self.weight = np.append(weight, weight.mean()).astype(np.float32)
-        size = np.array([len(h) for h in hashes])
-        cell, n = np.unique(np.repeat(np.arange(len(ids)), size) * len(vocabulary)
-                            + np.searchsorted(vocabulary, np.concatenate(hashes)), return_counts=True)
-        item, word = np.divmod(cell, len(vocabulary))
+        size = np.array([len(piece) for piece in pieces])
+        cell, n = np.unique(np.repeat(np.arange(len(pieces)), size) * len(vocabulary)
+                            + np.searchsorted(vocabulary, np.concatenate(pieces)), return_counts=True)
+        piece, word = np.divmod(cell, len(vocabulary))
         value = n * weight[word]
-        value /= np.sqrt(np.bincount(item, weights=value ** 2))[item]
-        entries = spark.createDataFrame(pa.table({"word": vocabulary.view(np.int64)[word], "item": item, "value": value}))
-        axes = latent_words(entries, len(ids), len(vocabulary))
-        items = np.add.reduceat(value[:, None].astype(np.float32) * axes[word], np.searchsorted(item, np.arange(len(ids))))
+        value /= np.sqrt(np.bincount(piece, weights=value ** 2))[piece]
+        entries = spark.createDataFrame(pa.table({"word": vocabulary.view(np.int64)[word], "item": piece, "value": value}))
+        axes = latent_words(entries, len(pieces), len(vocabulary))
+        items = np.add.reduceat(value[:, None].astype(np.float32) * axes[word], np.searchsorted(piece, np.arange(len(pieces))))
         # with more items than axes, part of an item lies outside the space; dividing by the part inside makes up
         # for that, so a copy of the item has a cosine of one however large the benchmark is
         self.items = items / np.maximum((items ** 2).sum(axis=1, keepdims=True), 1e-6)
@@ -125,7 +130,7 @@ class LatentItems:
         return np.where(self.vocabulary[at] == hashes, at, len(self.vocabulary))
 
     def candidates(self, hashes: np.ndarray) -> Iterator[tuple[int, int]]:
-        """(start of a passage, item) where the cosine is high enough; passages may reach over text ends."""
+        """(start of a passage, piece) where the cosine is high enough; passages may reach over text ends."""
         number = self.numbers(hashes)
         weight = self.weight[number]
         total = np.concatenate([[0.0], np.cumsum(weight.astype(np.float64) ** 2)])
@@ -149,13 +154,17 @@ class LatentItems:
                 at = np.searchsorted(wanted, some)
                 latent = parts[at] + parts[at + 1] + parts[at + 2] + parts[at + 3]
                 cosine = latent @ self.items[own].T / norm[some][:, None]
-                for p, item in zip(*np.nonzero(cosine >= COSINE)):
-                    yield int(start[some[p]]), int(own[item])
+                for p, piece in zip(*np.nonzero(cosine >= COSINE)):
+                    yield int(start[some[p]]), int(own[piece])
 
     def confirm(self, words: np.ndarray, at: int, item: int) -> float:
-        """Share of the item that the text has in order around ``at``; 0 if too little of it or of its answer."""
+        """Share of the item that the text has in order around ``at``; 0 if too little of it or of its answer.
+
+        ``at`` is where the item would begin.
+        """
         own = self.hashes[item]
-        around = words[max(0, at - len(own)):at + self.span[item] + len(own)]
+        span = SPANS[min(np.searchsorted(SPANS, len(own)), len(SPANS) - 1)]
+        around = words[max(0, at - len(own)):at + max(span, len(own)) + len(own)]
         share = common_length(own, around) / len(own)
         answer = own[-max(1, int(len(own) * ANSWER)):]
         return share if share >= COMMON and common_length(answer, around) >= ANSWER_COMMON * len(answer) else 0.0
@@ -169,7 +178,8 @@ def find_items(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     wanted = benchmark.where("item_id is not null and text is not null").select(F.col("item_id").cast("long").alias("item_id"), "text")
-    n_blocks = -(-max(1, wanted.count()) // BLOCK)
+    pieces = F.ceil(F.size(F.split("text", BLANK + "+")) / SPANS[-1])
+    n_blocks = -(-(wanted.agg(F.sum(pieces)).first()[0] or 1) // BLOCK)
     found = None
     for block in range(n_blocks):
         items = wanted.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(n_blocks)) == block).toArrow()
@@ -212,13 +222,17 @@ def _find_block(texts: DataFrame, ids: np.ndarray, items: pa.Array) -> DataFrame
             for part in slices(batch):
                 found = scan(part.column(1), lower=True)
                 h, docs, best = found.hashes(), part.column(0), {}
-                for at, item in shared.value.candidates(h) if len(h) else ():
+                for at, piece in shared.value.candidates(h) if len(h) else ():
+                    item, offset = int(shared.value.item[piece]), int(shared.value.offset[piece])
                     # a passage may begin in one text and end in the next
-                    for row in {int(found.row[at]), int(found.row[min(at + shared.value.span[item] - 1, len(h) - 1)])}:
+                    for row in {int(found.row[at]), int(found.row[min(at + shared.value.span[piece] - 1, len(h) - 1)])}:
+                        if best.get((row, item), (0, 0))[0] == 1:   # other pieces can't add to a whole copy
+                            continue
                         first, last = found.first[row], found.first[row + 1]
-                        share = shared.value.confirm(h[first:last], max(0, at - int(first)), item)
+                        begin = max(0, max(0, at - int(first)) - offset)
+                        share = shared.value.confirm(h[first:last], begin, item)
                         if share > best.get((row, item), (0, 0))[0]:
-                            best[row, item] = share, max(0, at - int(first))
+                            best[row, item] = share, begin
                 rows += [(docs[r].as_py(), int(shared.value.ids[i]), s, p) for (r, i), (s, p) in best.items()]
             if rows:
                 yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows)], schema=pa.schema(

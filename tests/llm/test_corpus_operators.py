@@ -193,6 +193,17 @@ def test_items_are_found_when_the_benchmark_has_more_than_the_latent_space_has_a
     assert {(r["doc_id"], r["item_id"]) for r in got} == {(i, i) for i, _ in rows}
 
 
+def test_items_longer_than_any_passage_are_found(spark):
+    from conftest import prose
+    items = {1: prose(60, 4000), 2: prose(61, 1500), 3: prose(62, 2000)}
+    rows = [(1, " ".join(prose(63, 500) + items[1] + prose(64, 500))), (2, " ".join(items[2])),
+            (3, " ".join(prose(65, 300) + items[3][:700] + prose(66, 300)))]
+    benchmark = spark.createDataFrame([(i, " ".join(w)) for i, w in items.items()], "item_id long, text string")
+    got = decontamination.find_items(spark.createDataFrame(rows, "doc_id long, text string"), benchmark).collect()
+    assert {(r["doc_id"], r["item_id"], r["common"]) for r in got} == {(1, 1, 1.0), (2, 2, 1.0)}
+    assert all(abs(r["first_word"] - (500 if r["doc_id"] == 1 else 0)) <= 256 for r in got)
+
+
 def test_common_length_is_the_longest_common_subsequence():
     rng = np.random.default_rng(3)
     for _ in range(30):
