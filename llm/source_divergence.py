@@ -77,13 +77,14 @@ def _share(count: str, total: str) -> Column:
 
 def _tile(rows: pd.DataFrame, side: int) -> pd.DataFrame:
     """Divergences of one tile. Rows without a term name the sources and give the share of an absent term.
+    ``width`` is the number of terms of the tile.
 
     A tile of two different blocks holds ``side`` sources of the first, then those of the second.
     """
     heads = rows[rows["term"].isna()].sort_values("place")
     cells = rows[rows["term"].notna()]
-    column, terms = pd.factorize(cells["term"])
-    share = np.zeros((len(heads), len(terms)), dtype=np.int64)
+    column, _ = pd.factorize(cells["term"])
+    share = np.zeros((len(heads), heads["width"].iat[0]), dtype=np.int64)   # terms that only other sources have stay 0
     share[cells["place"].to_numpy(), column] = cells["share"].to_numpy()
     share = share[:, np.argsort(-(share > 0).sum(axis=0), kind="stable")]   # common terms first, so zeros lie together
     across = side if rows["low"].iat[0] < rows["high"].iat[0] else 0
@@ -117,16 +118,18 @@ def audit(docs: DataFrame) -> DataFrame:
 
     heads = groups.select("*", F.lit(None).cast("string").alias("term"), F.lit(0).cast("long").alias("n"))
     tiles = F.greatest(F.ceil(F.col("terms") / TILE_TERMS), F.lit(1)).cast("long")
-    one = F.array(F.pmod(F.xxhash64("term"), tiles))
+    tile = F.pmod(F.xxhash64("term"), tiles).alias("tile")
     every = F.sequence(F.lit(0).cast("long"), tiles - 1)
     block, last = F.floor(F.col("number") / TILE_SOURCES), F.floor((F.col("sources") - 1) / TILE_SOURCES)
     # a term without a total has no share; tiles of a language without terms only hold the names of its sources
     share = F.when(F.col("terms") > 0, _share("n", "total")).otherwise(1)
-    columns = ["lang", "source", "term", "n", "total", "terms", "number", "sources"]
-    dealt = (heads.select(*columns, F.explode(every).alias("tile"))
-             .unionByName(known.where("term is not null").select(*columns, F.explode(one).alias("tile")))
+    columns = ["lang", "source", "term", "n", "total", "terms", "number", "sources", "tile"]
+    widths = known.where("first and term is not null").groupBy("lang", tile).agg(F.count(F.lit(1)).alias("width"))
+    heads = heads.withColumn("tile", F.explode(every)).join(widths, ["lang", "tile"], "left")
+    dealt = (heads.select(*columns, F.coalesce("width", F.lit(0)).alias("width"))
+             .unionByName(known.where("term is not null").withColumn("tile", tile).select(*columns, F.lit(0).alias("width")))
              .select("*", share.alias("share"), F.explode(F.sequence(F.lit(0).cast("long"), last)).alias("other"))
-             .select("lang", "source", "term", "share", "tile", F.least(block, "other").alias("low"),
+             .select("lang", "source", "term", "share", "tile", "width", F.least(block, "other").alias("low"),
                      F.greatest(block, "other").alias("high"),
                      (F.col("number") % TILE_SOURCES + F.when(block > F.col("other"), TILE_SOURCES).otherwise(0)).alias("place")))
     side = TILE_SOURCES
