@@ -147,9 +147,12 @@ def mix_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def mixed_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The documents that the mix takes, with their ``copies``; a document taken zero times is left out."""
+    """The documents that the mix takes, with their ``copies``; a document taken zero times is left out.
+
+    A column ``copies`` of the input, as from an earlier mix, is replaced.
+    """
     taken = mixed(docs).where("copies > 0").select(
         F.struct("doc_id", "source", "text_hash").alias("_unit"), F.col("copies").alias("_copies")).distinct()
     unit = F.struct("doc_id", "source", F.xxhash64("text").alias("text_hash"))
     return docs.withColumn("_key", unit).join(taken, F.col("_key") == F.col("_unit")).select(
-        *docs.columns, F.col("_copies").alias("copies"))
+        *[c for c in docs.columns if c.lower() != "copies"], F.col("_copies").alias("copies"))

@@ -263,3 +263,10 @@ def test_empty_tables_give_empty_results(spark, no_docs):
     for out in (text_likelihood.score_texts(no_docs), text_quality.score_quality(no_docs, labels),
                 near_duplicates.near_duplicates(no_docs), text_index.remove_matches(no_docs), license_scan.scan_licenses(no_docs)):
         assert out.count() == 0
+
+
+def test_a_mix_can_be_mixed_again(spark, docs, tmp_path):
+    once = source_mix.mixed_documents(spark, docs, "")
+    path = str(tmp_path / "twice")
+    source_mix.mixed_documents(spark, once.withColumnRenamed("copies", "Copies"), "").write.parquet(path)
+    assert [c for c in spark.read.parquet(path).columns if c.lower() == "copies"] == ["copies"]
