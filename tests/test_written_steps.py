@@ -22,9 +22,15 @@ def test_validation_writes_examples(spark, sf001):
     assert all(r["count"] == min(10, r["violations"]) for r in joined)
 
 
-def test_run_records_are_appended_and_index_is_written(spark, sf0001):
-    n = runs.run_record(spark, sf0001).count()
-    assert _written(spark, "run_table", "json").count() == n
+def test_a_repeat_replaces_its_run_records(spark, sf0001, tmp_path):
+    records = runs.run_record(spark, sf0001)
+    path, other = str(tmp_path / "table"), records.select("*").withColumn("model_id", F.lit("another"))
+    for part in (records, other.limit(1), records):
+        outputs.replace_records(part, path)
+    assert spark.read.json(path).count() == records.count() + 1
+
+
+def test_run_index_is_written(spark, sf0001):
     index = runs.consolidate_runs(spark, sf0001)
     assert _written(spark, "run_index").count() == index.count()
 

@@ -195,7 +195,7 @@ def entity_affinity(payments: DataFrame) -> DataFrame:
     agg = rows.groupBy("person_id").agg(
         F.sum("a").alias("_spend"), F.sum(F.when(target, F.col("a")).otherwise(0.0)).alias("target_spend"),
         F.count_distinct(F.when(target, F.col("e"))).alias("entities"),
-        *[F.coalesce(F.max(F.col("g") == grp), F.lit(False)).alias(name)
+        *[F.coalesce(F.max((F.col("g") == grp) & (F.col("a") > 0)), F.lit(False)).alias(name)
           for name, grp in (("fund", "Caja de compensación"), ("retail", "Retail"), ("bank", "Banca"))])
     return agg.select("person_id", "target_spend", zero_divide(F.col("target_spend"), F.col("_spend"))
                       .alias("target_share"), "entities", "fund", "retail", "bank")

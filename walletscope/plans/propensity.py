@@ -54,16 +54,15 @@ def features_from(spark: SparkSession, data_dir: str, history: DataFrame, cut: s
     panel = panels.payments_panel_wide(history)
     cats = taxonomy.CATEGORIES
     cols = [panels.category_column(c) for c in cats]
-    last_history = periods.month_index(F.lit(cut)) - 1
     per = panel.groupBy("person_id").agg(
         F.count(F.lit(1)).alias("months"), F.sum("spend").alias("spend_sum"), F.avg("spend").alias("spend_mean"),
         F.coalesce(F.stddev_samp("spend"), F.lit(0.0)).alias("spend_std"), F.max("spend").alias("spend_max"),
         F.sum("payments").cast("long").alias("payments"), F.max("period").alias("_last"),
         *[F.avg(c).alias(f"_mean_{c}") for c in cols], *[F.sum(c).alias(f"_sum_{c}") for c in cols])
     per = per.where(F.col("months") >= min_months)
-    present = panel.agg(*[F.max(F.col(c) > 0).alias(c) for c in cols])
+    present = panel.agg(F.max("period").alias("_end"), *[F.max(F.col(c) > 0).alias(c) for c in cols])
     k = sum(F.coalesce(F.col(c), F.lit(False)).cast("int") for c in cols)
-    present = present.select(F.greatest(k, F.lit(2)).alias("_k"))
+    present = present.select("_end", F.greatest(k, F.lit(2)).alias("_k"))
     per = attach_totals(per, present)
     t = load_clean(spark, data_dir, "transfers").where(F.col("period") < cut)
     tp = panels.transfers_panel(t).groupBy("person_id").agg(
@@ -73,7 +72,7 @@ def features_from(spark: SparkSession, data_dir: str, history: DataFrame, cut: s
     j = per.join(tp, "person_id", "left").join(income, "person_id", "left")
     return j.select(
         "person_id", F.col("months").cast("long"), "spend_sum", "spend_mean", "spend_std", "spend_max", "payments",
-        (last_history - periods.month_index(F.col("_last"))).cast("int").alias("recency"),
+        (periods.month_index(F.col("_end")) - periods.month_index(F.col("_last"))).cast("int").alias("recency"),
         F.map_from_arrays(F.array(*[F.lit(c) for c in cats]), F.array(*[F.col(f"_mean_{c}") for c in cols]))
         .alias("category_mean"),
         entropy_of(F.array(*[F.col(f"_sum_{c}") for c in cols]), F.col("_k")).alias("entropy"),

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from walletscope.session import ensure_checkpoint_dir
+from walletscope.session import cut_lineage, ensure_checkpoint_dir
 
 OUTPUT_SETTING = "spark.walletscope.output.dir"
 
@@ -41,6 +41,26 @@ def write_assignments(df: DataFrame, root: str, model_id: str, run_id: str, name
     return path
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).exists(target)
+
+
+def replace_records(records: DataFrame, path: str) -> None:
+    """Add records to a run table as JSON lines without null fields; those of the same model and run are replaced.
+
+    The table is partitioned by ``run_id``. Only the runs that occur in ``records`` are rewritten.
+    """
+    spark = records.sparkSession
+    if path_exists(spark, path):
+        old = spark.read.schema(records.schema).json(path)
+        same_run = old.join(records.select("run_id").distinct(), "run_id", "left_semi")
+        records = cut_lineage(records.unionByName(
+            same_run.join(records.select("model_id", "run_id"), ["model_id", "run_id"], "left_anti")))
+    (records.repartition("run_id").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+            .option("ignoreNullFields", "true").partitionBy("run_id").json(path))
+
+
 def export_csv(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").option("header", "true").csv(path)
 
