@@ -1,4 +1,4 @@
-"""Distributed numbering, ranking metrics and point distances against plain numpy."""
+"""Distributed numbering and ranking metrics against plain numpy."""
 
 from __future__ import annotations
 
@@ -44,44 +44,6 @@ def _scored(n):
     return list(zip(score.tolist(), (rng.random(n) < score * 0.6).astype(int).tolist()))
 
 
-def _points(spark, n):
-    rng = np.random.default_rng(2)
-    # a dense crowd, repeated points and a few far away
-    x = np.concatenate([rng.normal(0, 0.01, (n // 2, 2)), rng.integers(0, 5, (n // 2 - 5, 2)), rng.normal(0, 50, (5, 2))])
-    return x, spark.createDataFrame([(i, float(a), float(b), int(a > 1)) for i, (a, b) in enumerate(x)],
-                                    "id int, a double, b double, g int")
-
-
-def test_fifth_neighbour_counts_every_point(spark):
-    x, df = _points(spark, 9_000)
-    got = metrics.kth_neighbour_distance(df, "id", ["a", "b"]).toPandas().set_index("id")["d"]
-    assert len(got) == len(x)
-    for i in [*range(0, len(x), 97), *range(len(x) - 5, len(x))]:
-        assert abs(got[i] - np.sort(np.sqrt(((x - x[i]) ** 2).sum(axis=1)))[4]) < 1e-9
-
-
-def test_too_few_points_have_no_fifth_neighbour(spark):
-    df = spark.createDataFrame([(1, 0.0), (2, 1.0)], "id int, a double")
-    assert [r["d"] for r in metrics.kth_neighbour_distance(df, "id", ["a"]).collect()] == [None, None]
-
-
-def test_silhouette_counts_every_point(spark):
-    x, df = _points(spark, 9_000)
-    g = (x[:, 0] > 1).astype(int)
-    got = metrics.silhouette_samples(df, "id", ["a", "b"], "g").toPandas().set_index("id")["silhouette"]
-    for i in range(0, len(x), 331):
-        d = ((x - x[i]) ** 2).sum(axis=1)
-        a, b = d[g == g[i]].sum() / ((g == g[i]).sum() - 1), d[g != g[i]].mean()
-        assert abs(got[i] - (b - a) / max(a, b)) < 1e-6
-
-
-def test_silhouette_of_one_label_and_of_single_points(spark):
-    df = spark.createDataFrame([(1, 0.0, "x"), (2, 1.0, "x"), (3, 9.0, "y")], "id int, a double, g string")
-    got = {r["id"]: r["silhouette"] for r in metrics.silhouette_samples(df, "id", ["a"], "g").collect()}
-    assert got[3] == 0.0 and got[1] > 0.9
-    assert metrics.silhouette_samples(df.where("g = 'x'"), "id", ["a"], "g").where("silhouette is not null").isEmpty()
-
-
 def test_lift_with_equal_scores(spark):
     df = spark.createDataFrame([(0.5, 1), (0.5, 0)], "s double, y int")
     assert [(r["persons"], r["lift"]) for r in metrics.lift_bins(df, "y", "s").collect()] == [(2, 1.0)]

@@ -4,25 +4,17 @@ Everything here takes labels and scores as ordinary columns, so rule-based
 labels and model outputs are measured the same way.
 
 * Scalers use population statistics (one aggregate pass).
-* Silhouettes use squared Euclidean distances. Their mean over a cluster
-  follows from the cluster's size, sum and sum of squares, so every point
-  counts and the work is linear.
-* Nearest neighbours are looked for in grid cells of growing size, until
-  the wanted neighbour of each point is certain.
 * ROC AUC and average precision come from counts per distinct score and a
   distributed running sum, never from a single sorted partition.
 """
 
 from __future__ import annotations
 
-import itertools
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from walletscope.operators import ranking
 from walletscope.operators.common import attach_totals
-from walletscope.session import cut_lineage
 
 
 # ---------------------------------------------------------------------------
@@ -56,73 +48,11 @@ def robust_scale(df: DataFrame, features: list[str], suffix: str = "") -> DataFr
     return j.drop(*[f"_{k}_{c}" for c in features for k in ("q25", "q50", "q75")])
 
 
-# ---------------------------------------------------------------------------
-# Distances between points
-# ---------------------------------------------------------------------------
-
 def seeded_order(key: Column, seed: int) -> Column:
     """A reproducible pseudo-random order of keys: a hash of (seed, key)."""
     return F.xxhash64(F.lit(seed), key)
 
 
-def silhouette_samples(points: DataFrame, key: str, features: list[str], label: str) -> DataFrame:
-    """Silhouette of every point by squared Euclidean distance.
-
-    0 for the only point of a label and when both distances are 0; null when there is only one label.
-    """
-    x = F.array(*[F.coalesce(F.col(c).cast("double"), F.lit(0.0)) for c in features])
-    square = lambda v: F.aggregate(v, F.lit(0.0), lambda t, y: t + y * y)
-    data = points.select(key, label, x.alias("_x"), square(x).alias("_q"))
-    per = data.groupBy(F.col(label).alias("c")).agg(
-        F.count(F.lit(1)).alias("n"), F.sum("_q").alias("q"),
-        F.array(*[F.sum(F.col("_x")[i]) for i in range(len(features))]).alias("s"))
-    clusters = per.agg(F.collect_list(F.struct("c", "n", "q", "s")).alias("_all"))   # one entry per label
-    dot = lambda s: F.aggregate(F.zip_with(s, "_x", lambda a, b: a * b), F.lit(0.0), lambda t, y: t + y)
-    away = lambda c: F.greatest(c["n"] * F.col("_q") - 2 * dot(c["s"]) + c["q"], F.lit(0.0))
-    j = attach_totals(data, clusters)
-    own = F.filter("_all", lambda c: c["c"].eqNullSafe(F.col(label)))[0]
-    j = j.withColumn("_n", own["n"]).withColumn("_a", F.try_divide(away(own), own["n"] - 1))
-    j = j.withColumn("_b", F.array_min(F.transform(F.filter("_all", lambda c: ~c["c"].eqNullSafe(F.col(label))),
-                                                   lambda c: away(c) / c["n"])))
-    worst = F.greatest("_a", "_b")
-    value = (F.when(F.col("_b").isNull(), None).when((F.col("_n") == 1) | (worst == 0), 0.0)
-              .otherwise(F.try_divide(F.col("_b") - F.col("_a"), worst)))
-    return j.select(key, label, value.alias("silhouette"))
-
-
-def kth_neighbour_distance(points: DataFrame, key: str, features: list[str], k: int = 5) -> DataFrame:
-    """Distance from each point to its k-th nearest point, itself counting first; null with fewer than k points.
-
-    Equal points are searched once. Cells start small, so points of dense regions are settled within small
-    cells; each further pass doubles the cells for the points that are still open.
-    """
-    filled = points.select(key, *[F.coalesce(F.col(c).cast("double"), F.lit(0.0)).alias(c) for c in features])
-    places = cut_lineage(filled.groupBy(*features).agg(F.count(F.lit(1)).alias("w"))
-                         .select(F.array(*features).alias("x"), "w"))
-    seen = places.agg(F.sum("w"), F.count(F.lit(1)), *[F.max(F.col("x")[i]) - F.min(F.col("x")[i])
-                                                       for i in range(len(features))]).first()
-    total, n, span = seen[0] or 0, seen[1], max([0.0, *(v or 0.0 for v in seen[2:])])
-    settled = places.where((F.col("w") >= k) | F.lit(total < k)).select(
-        "x", F.when(F.lit(total >= k), 0.0).alias("d"))
-    left, radius = places.where((F.col("w") < k) & F.lit(total >= k)).select("x"), span / max(n, 1) ** (1 / len(features)) / 8
-    while total >= k and not left.isEmpty():
-        cell = F.transform("x", lambda v: F.floor(v / F.lit(radius)))
-        around = F.array(*[F.array(*[F.lit(o).cast("long") for o in offset])
-                           for offset in itertools.product((-1, 0, 1), repeat=len(features))])
-        wanted = left.select("x", F.explode(F.transform(around, lambda o: F.zip_with(cell, o, lambda a, b: a + b))).alias("cell"))
-        there = places.select(cell.alias("cell"), F.col("x").alias("y"), "w")
-        apart = F.sqrt(F.aggregate(F.zip_with("x", "y", lambda a, b: (a - b) * (a - b)), F.lit(0.0), lambda t, v: t + v))
-        near = (wanted.join(there, "cell").select("x", apart.alias("d"), "w").where(F.col("d") <= radius)
-                .groupBy("x").agg(F.sum("w").alias("n"), F.sort_array(F.collect_list(F.struct("d", "w"))).alias("near"))
-                .where(F.col("n") >= k))
-        counted = F.aggregate("near", F.struct(F.lit(0).cast("long").alias("n"), F.lit(0.0).alias("d")), lambda t, v: F.struct(
-            (t["n"] + v["w"]).alias("n"), F.when(t["n"] < k, v["d"]).otherwise(t["d"]).alias("d")), lambda t: t["d"])
-        found = cut_lineage(near.select("x", counted.alias("d")))
-        settled = settled.unionByName(found)
-        left, radius = cut_lineage(left.join(found, "x", "left_anti")), radius * 2
-    return filled.select(key, F.array(*features).alias("x")).join(settled, "x").select(key, "d")
-
-
 # ---------------------------------------------------------------------------
 # Cluster indices and partition agreement
 # ---------------------------------------------------------------------------

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from walletscope.functions import entities, taxonomy
-from walletscope.operators import features, metrics, panels, profiles, ranking
+from walletscope.operators import distances, features, metrics, panels, profiles, ranking
 from walletscope.operators.common import attach_totals, stack, union_all
 from walletscope.plans.panels import PAYMENTS_PANEL_SQL
 from walletscope.session import cut_lineage
@@ -155,12 +155,12 @@ def pca_projection(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rule_silhouette(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Silhouette (squared Euclidean, over all points) of the rule-based segments: per segment and overall (segment null)."""
-    s = metrics.silhouette_samples(segmented_points(spark, data_dir), "person_id", RFM_POINT_FEATURES, "segment")
-    per = s.groupBy("segment").agg(F.count(F.lit(1)).alias("persons"), F.avg("silhouette").alias("silhouette"))
-    overall = s.agg(F.lit(None).cast("string").alias("segment"), F.count(F.lit(1)).alias("persons"),
-                    F.avg("silhouette").alias("silhouette"))
-    return per.unionByName(overall)
+    """Euclidean silhouette over all points of the rule-based segments: per segment and overall (segment null)."""
+    s = distances.silhouettes(segmented_points(spark, data_dir), RFM_POINT_FEATURES, ["segment"])
+    persons = F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("persons")
+    mean = F.try_divide(F.sum(F.col("n") * F.col("silhouette_segment")), F.sum("n")).alias("silhouette")
+    overall = s.agg(F.lit(None).cast("string").alias("segment"), persons, mean)
+    return s.groupBy("segment").agg(persons, mean).unionByName(overall)
 
 
 def rule_cluster_indices(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -236,7 +236,7 @@ def seeded_sample(spark: SparkSession, data_dir: str, cap: int = 2000, seed: int
 def neighbour_radius(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
     """Distance to the k-th nearest standardised RFM point (self first) and its p90 as density radius."""
     pts = rfm_points(spark, data_dir)
-    d = metrics.kth_neighbour_distance(pts, "person_id", RFM_POINT_FEATURES, k).withColumnRenamed("d", "d5")
+    d = distances.kth_neighbour_distance(pts, "person_id", RFM_POINT_FEATURES, k).withColumnRenamed("d", "d5")
     eps = ranking.exact_percentiles(d, "d5", {"eps": 0.9})
     return attach_totals(d, eps).select("person_id", "d5", "eps")
 

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from walletscope.functions import taxonomy
-from walletscope.operators import clustering, metrics, ranking
+from walletscope.operators import clustering, distances, metrics, ranking
 from walletscope.operators.common import attach_totals, stack
 from walletscope.plans import persons, rfm
 from walletscope.sources import outputs
@@ -197,6 +197,8 @@ def lifecycle_segmentation(spark: SparkSession, data_dir: str, seed: int = 0, re
 # ---------------------------------------------------------------------------
 
 PENSIONER_FEATURES = ["mean_month", "ticket", "merchants", "regularity", "entropy", "deuda", "essential", "rate"]
+SHARE_BOUNDS = (0.05, 0.5)
+NEIGHBOURS = 5
 PENSIONER_LOGGED = ["mean_month", "ticket", "merchants"]
 
 
@@ -262,7 +264,7 @@ def pensioner_segmentation(spark: SparkSession, data_dir: str, seed: int = 42, r
     out = run_segmentation(spark, table, "person_id", PENSIONER_FEATURES, PENSIONER_LOGGED,
                            [f"raw_{c}" for c in PENSIONER_FEATURES], [], pensioner_name, "raw_mean_month", "101", seed,
                            k_values=range(3, 8), restarts=restarts, output=output, run_id=run_id,
-                           scalers=("standard", "robust"), share_bounds=(0.05, 0.5), before=[limits])
+                           scalers=("standard", "robust"), share_bounds=SHARE_BOUNDS, before=[limits])
     return out.select("person_id", F.col("cluster").cast("int"), "segment")
 
 
@@ -288,12 +290,59 @@ def hierarchical_segments(spark: SparkSession, data_dir: str, k: int | None = No
     """
     if k is None:
         k = pensioner_segmentation(spark, data_dir, seed).select("cluster").distinct().count()
+    data, _ = pensioner_points(spark, data_dir)
+    return clustering.bisecting(data, k, seed).select("person_id", F.col("cluster").cast("int"))
+
+
+def pensioner_points(spark: SparkSession, data_dir: str) -> tuple[DataFrame, list[str]]:
+    """Pensioners' clipped, logged and standardised features, and the names of these columns."""
     table, _ = pensioner_table(spark, data_dir)
     for c in PENSIONER_LOGGED:
         table = table.withColumn(c, F.log1p(F.greatest(F.col(c), F.lit(0.0))))
     _, data = clustering.prepare(table, PENSIONER_FEATURES, "standard")
-    return clustering.bisecting(data, k, seed).select("person_id", F.col("cluster").cast("int"))
+    return data, [f"z_{c}" for c in PENSIONER_FEATURES]
+
+
+def _by_density(data: DataFrame, features: list[str]) -> DataFrame:
+    near = distances.kth_neighbour_distance(data, "person_id", features, NEIGHBOURS)
+    radius = ranking.exact_percentiles(near, "d", {"radius": 0.9}).first()["radius"]
+    return distances.density_clusters(data, "person_id", features, radius or 0.0, NEIGHBOURS)
+
+
+def density_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pensioners grouped by dense regions of their features; cluster -1 holds those in none.
+
+    A region is dense where five persons lie within the radius that reaches nine in ten persons' fifth neighbour.
+    """
+    return _by_density(*pensioner_points(spark, data_dir))
+
+
+def compare_clusterings(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
+    """K-means, divisive and density clusters of the pensioners side by side, each measured without its noise.
+
+    ``balanced`` tells whether every cluster holds between 5 % and half of the persons.
+    """
+    data, features = pensioner_points(spark, data_dir)
+    chosen = pensioner_segmentation(spark, data_dir, seed).select("person_id", F.col("cluster").alias("kmeans"))
+    k = chosen.select("kmeans").distinct().count()
+    divided = clustering.bisecting(data, k, seed).select("person_id", F.col("cluster").alias("divisive"))
+    dense = _by_density(data, features).withColumnRenamed("cluster", "density")
+    labelled = clustering.cut_lineage(data.select("person_id", *features).join(chosen, "person_id").join(divided, "person_id")
+                                      .join(dense, "person_id"))
+    rows = []
+    for name in ("kmeans", "divisive", "density"):
+        kept = labelled.where(F.col(name) >= 0)
+        sizes, total = clustering.cluster_sizes(kept, name), labelled.count()
+        n = sum(sizes.values())
+        shares = [v / n for v in sizes.values()] or [0.0]
+        several = len(sizes) > 1
+        rows.append((name, len(sizes), 100.0 * (total - n) / total if total else 0.0, min(shares), max(shares),
+                     clustering.mean_silhouettes(kept, features, [name])[0] if several else None,
+                     metrics.cluster_indices(kept, features, name).first()["davies_bouldin"] if several else None,
+                     several and min(shares) >= SHARE_BOUNDS[0] and max(shares) <= SHARE_BOUNDS[1]))
+    return spark.createDataFrame(rows, "algorithm string, clusters int, noise_pct double, least_share double, "
+                                       "greatest_share double, silhouette double, davies_bouldin double, balanced boolean")
 
 
 __all__ = ["rfm_segmentation", "value_segmentation", "lifecycle_segmentation", "pensioner_segmentation",
-           "winsorize_log", "score_saved_model", "hierarchical_segments", "taxonomy", "load_clean", "WINDOW"]
+           "winsorize_log", "score_saved_model", "hierarchical_segments", "density_segments", "compare_clusterings", "taxonomy", "load_clean", "WINDOW"]
