@@ -29,6 +29,15 @@ def stack(df: DataFrame, items: list[tuple[str, Column]], key: str = "key", valu
     return df.select(*keep, arr).select(*keep, f"_kv.{key}", f"_kv.{value}")
 
 
+#: Rows of a small table that one task takes when many short jobs read it.
+PACKED_ROWS = 50_000
+
+
+def packed(df: DataFrame) -> DataFrame:
+    """The same rows in as few partitions as they need, for fits that read them in hundreds of short jobs."""
+    return df.coalesce(max(1, -(-df.count() // PACKED_ROWS)))
+
+
 def zero_divide(num: Column, den: Column) -> Column:
     """num / den, 0 when the ratio is undefined (den 0 or null)."""
     return F.coalesce(F.try_divide(num, F.when(den != 0, den)), F.lit(0.0))
