@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from walletscope.session import cut_lineage, ensure_checkpoint_dir
+from walletscope.session import cut_lineage, ensure_checkpoint_dir, path_exists
 
 OUTPUT_SETTING = "spark.walletscope.output.dir"
 
@@ -41,11 +41,6 @@ def write_assignments(df: DataFrame, root: str, model_id: str, run_id: str, name
     return path
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    target = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return target.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).exists(target)
-
-
 def replace_records(records: DataFrame, path: str) -> None:
     """Add records to a run table as JSON lines without null fields; those of the same model and run are replaced.
 

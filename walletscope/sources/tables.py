@@ -8,8 +8,8 @@ white space removed, and the month is the first seven characters of the raw
 period.
 
 At scale the curation job (``sources.curate``) performs this once and writes
-the result partitioned by month; jobs that read the curated table pass
-``deduplicate=False``.
+the result partitioned by month. Jobs given the folder of the curated table
+read it as it is.
 """
 
 from __future__ import annotations
@@ -20,6 +20,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from walletscope.session import path_exists
 from walletscope.sources import schemas
 
 PERIOD_PATTERN = r"^[0-9]{4}-[0-9]{2}"
@@ -30,12 +31,22 @@ def table_path(data_dir: str, name: str) -> str:
     return os.path.join(data_dir, f"{name}.parquet")
 
 
+def curated_path(output: str, source: str) -> str:
+    return os.path.join(output, f"source={source}")
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one table of ``data_dir``; the three extracts get their fixed schema."""
+    """Read one table of ``data_dir``; the three extracts get their fixed schema.
+
+    ``data_dir`` may also be the output of a curation. Its tables have the column ``period``, by which they are
+    partitioned, besides those of the extract.
+    """
     path = table_path(data_dir, name)
-    if name in schemas.SOURCES:
-        return spark.read.schema(schemas.struct(name)).parquet(path)
-    return spark.read.parquet(path)
+    if name not in schemas.SOURCES:
+        return spark.read.parquet(path)
+    if path_exists(spark, curated_path(data_dir, name)):
+        return spark.read.schema(schemas.struct(name).add("period", "string")).parquet(curated_path(data_dir, name))
+    return spark.read.schema(schemas.struct(name)).parquet(path)
 
 
 def strip_ws(col: Column) -> Column:
@@ -55,8 +66,11 @@ def clean(df: DataFrame, source: str, deduplicate: bool = True) -> DataFrame:
     """Clean rows of ``source`` with ``person_id`` and ``period`` added.
 
     The filter is row-level and deterministic, so Catalyst evaluates it below
-    the distinct and pushes the null check into the Parquet scan.
+    the distinct and pushes the null check into the Parquet scan. Rows of a curated
+    table are clean already, and a filter on their ``period`` only reads those months.
     """
+    if "period" in df.columns:
+        return df.withColumn("person_id", strip_ws(F.col("doc_id")))
     out = df.where(valid_row(source))
     if deduplicate:
         out = out.dropDuplicates()
