@@ -51,6 +51,13 @@ def propensity_labels(spark: SparkSession, data_dir: str, category: str = DEFAUL
 def features_from(spark: SparkSession, data_dir: str, history: DataFrame, cut: str,
                   min_months: int = MIN_HISTORY_MONTHS) -> DataFrame:
     """History-only behaviour features per person with at least ``min_months`` history months."""
+    return behaviour_features(history, load_clean(spark, data_dir, "transfers").where(F.col("period") < cut),
+                              load_clean(spark, data_dir, "contributions"), min_months)
+
+
+def behaviour_features(history: DataFrame, transfers: DataFrame, contributions: DataFrame,
+                       min_months: int = MIN_HISTORY_MONTHS) -> DataFrame:
+    """Behaviour features of persons with at least ``min_months`` months in ``history``, from the given rows alone."""
     panel = panels.payments_panel_wide(history)
     cats = taxonomy.CATEGORIES
     cols = [panels.category_column(c) for c in cats]
@@ -64,11 +71,10 @@ def features_from(spark: SparkSession, data_dir: str, history: DataFrame, cut: s
     k = sum(F.coalesce(F.col(c), F.lit(False)).cast("int") for c in cols)
     present = present.select("_end", F.greatest(k, F.lit(2)).alias("_k"))
     per = attach_totals(per, present)
-    t = load_clean(spark, data_dir, "transfers").where(F.col("period") < cut)
-    tp = panels.transfers_panel(t).groupBy("person_id").agg(
+    tp = panels.transfers_panel(transfers).groupBy("person_id").agg(
         F.avg("received").alias("received_mean"), F.avg("sent").alias("sent_mean"),
         F.count(F.lit(1)).alias("transfer_months"))
-    income = profiles.contributor_profile(load_clean(spark, data_dir, "contributions")).select("person_id", "income")
+    income = profiles.contributor_profile(contributions).select("person_id", "income")
     j = per.join(tp, "person_id", "left").join(income, "person_id", "left")
     return j.select(
         "person_id", F.col("months").cast("long"), "spend_sum", "spend_mean", "spend_std", "spend_max", "payments",

@@ -10,14 +10,17 @@ from __future__ import annotations
 import json
 import math
 import os
+import threading
 from datetime import datetime, timezone
+from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from walletscope.session import cut_lineage, ensure_checkpoint_dir, path_exists
 
+#: Two appends to one folder at a time would remove each other's unfinished files.
+_APPENDING = threading.Lock()
 OUTPUT_SETTING = "spark.walletscope.output.dir"
 
 
@@ -33,12 +36,17 @@ def new_run_id() -> str:
 
 
 def write_assignments(df: DataFrame, root: str, model_id: str, run_id: str, name: str = "assignments") -> str:
-    """Upsert rows of one (model, run): only that partition is replaced, earlier runs stay."""
-    path = os.path.join(root, name)
-    (df.withColumn("model_id", F.lit(model_id)).withColumn("run_id", F.lit(run_id))
-       .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-       .partitionBy("model_id", "run_id").parquet(path))
-    return path
+    """Upsert rows of one (model, run): only that partition is replaced, earlier runs stay.
+
+    The partition's own folder is written, so models that finish at the same time don't disturb each other, and a
+    result without rows replaces the earlier one too.
+    """
+    df.write.mode("overwrite").parquet(partition_path(root, name, model_id, run_id))
+    return os.path.join(root, name)
+
+
+def partition_path(root: str, name: str, model_id: str, run_id: str) -> str:
+    return os.path.join(root, name, f"model_id={quote(model_id, safe='')}", f"run_id={quote(run_id, safe='')}")
 
 
 def replace_records(records: DataFrame, path: str) -> None:
@@ -84,5 +92,6 @@ def record_run(spark: SparkSession, root: str, model_id: str, run_id: str, task_
            segments or [], json.dumps(params or {}, default=str), json.dumps(charts or {}, default=str),
            notes or [])
     df = spark.createDataFrame([row], RUN_SCHEMA)
-    df.write.mode("append").option("ignoreNullFields", "true").json(os.path.join(root, "runs"))
+    with _APPENDING:
+        df.write.mode("append").option("ignoreNullFields", "true").json(os.path.join(root, "runs"))
     return df
