@@ -50,26 +50,28 @@ RFM_RULES = [
 RFM_DEFAULT = "Regular"
 
 
-def rfm_quintiles(rfm: DataFrame) -> DataFrame:
+def rfm_quintiles(rfm: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     """Quintile scores of recency (descending), active months and spend, and a rule-named segment.
 
     Each measure is ranked by first occurrence (value, then person) with the
-    distributed global numbering, never a single-partition window.
+    distributed global numbering, never a single-partition window. With ``by``,
+    persons are ranked among those of the same group, such as a period.
     """
-    base = rfm.select("person_id", "recency", "active_months", "monetary")
+    keys = [*by, "person_id"]
+    base = rfm.select(*keys, "recency", "active_months", "monetary")
     scored = base
     for out, value, desc in (("r", "recency", True), ("f", "active_months", False), ("m", "monetary", False)):
         order = [F.col(value).desc_nulls_last() if desc else F.col(value).asc_nulls_first(), F.col("person_id")]
-        ranked = ranking.global_row_number(base.select("person_id", value), order, "_rank", total="_n")
+        ranked = ranking.rank_within(base.select(*keys, value), list(by), order, "_rank", total="_n")
         keep = [F.col("_rank").alias(f"_{out}")] + ([F.col("_n")] if out == "r" else [])
-        scored = scored.join(ranked.select("person_id", *keep), "person_id")
+        scored = scored.join(ranked.select(*keys, *keep), keys)
     for out in ("r", "f", "m"):
         scored = scored.withColumn(out, quintile_score(f"_{out}", "_n"))
     r, f, m = F.col("r"), F.col("f"), F.col("m")
     seg = None
     for name, rule in RFM_RULES:
         seg = F.when(rule(r, f, m), name) if seg is None else seg.when(rule(r, f, m), name)
-    return scored.select("person_id", "r", "f", "m", (r + f + m).cast("int").alias("rfm"),
+    return scored.select(*keys, "r", "f", "m", (r + f + m).cast("int").alias("rfm"),
                          seg.otherwise(RFM_DEFAULT).alias("segment"))
 
 

@@ -80,12 +80,16 @@ def global_cumsum(df: DataFrame, order: list, weight: str, name: str = "cum",
 
 
 def rank_within(df: DataFrame, by: list[str], order: list, name: str = "rn",
-                partitions: int | None = None) -> DataFrame:
-    """1-based row number within each group of ``by`` (``order`` ends with a unique key)."""
-    ranked = global_row_number(df, [*by, *order], "_grn", partitions)
+                partitions: int | None = None, total: str | None = None) -> DataFrame:
+    """1-based row number within each group of ``by`` (``order`` ends with a unique key).
+
+    With ``total`` set, the number of rows of the group is added as that column too.
+    """
     if not by:
-        return ranked.withColumnRenamed("_grn", name)
-    starts = ranked.groupBy(*by).agg(F.min("_grn").alias("_start"))
+        return global_row_number(df, order, name, partitions, total)
+    ranked = global_row_number(df, [*by, *order], "_grn", partitions)
+    sizes = [F.count(F.lit(1)).alias(total)] if total else []
+    starts = ranked.groupBy(*by).agg(F.min("_grn").alias("_start"), *sizes)
     return (ranked.join(starts, by)
                   .withColumn(name, F.col("_grn") - F.col("_start") + 1)
                   .drop("_grn", "_start"))

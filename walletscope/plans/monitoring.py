@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from walletscope.functions.periods import month_index, month_index_sql
+from walletscope.functions.periods import CALENDAR_MONTH, month_index, month_index_sql, month_text
 from walletscope.operators import cycles, panels
 from walletscope.operators.common import union_all
 from walletscope.plans.exploration import events_of
@@ -18,7 +18,6 @@ from walletscope.sources.tables import (CLEAN_CONTRIBUTIONS_SQL, CLEAN_TRANSFERS
 
 ALERT_MONTHS = ("2025-04", "2026-06")
 LOOK_BACK = 3
-CALENDAR_MONTH = r"^[0-9]{4}-(0[1-9]|1[0-2])$"
 
 
 # ---------------------------------------------------------------------------
@@ -48,10 +47,6 @@ def round_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 # Alerts
 # ---------------------------------------------------------------------------
 
-def _month_text(index: Column) -> Column:
-    return F.format_string("%04d-%02d", F.floor(index / 12).cast("int"), (index % 12 + 1).cast("int"))
-
-
 def compared_months(amounts: DataFrame) -> DataFrame:
     """(person_id, period, before, now) where each of the three calendar months before had a positive ``amount``.
 
@@ -64,7 +59,7 @@ def compared_months(amounts: DataFrame) -> DataFrame:
         F.count_if(earlier).alias("n"), F.sum(F.when(earlier, F.col("amount"))).alias("total"),
         F.coalesce(F.max(F.when(~earlier, F.col("amount"))), F.lit(0.0)).alias("now"))
     return seen.where(F.col("n") == LOOK_BACK).select(
-        "person_id", _month_text(F.col("m")).alias("period"), (F.col("total") / LOOK_BACK).alias("before"), "now")
+        "person_id", month_text(F.col("m")).alias("period"), (F.col("total") / LOOK_BACK).alias("before"), "now")
 
 
 def alerts(contributions: DataFrame, transfers: DataFrame, months: tuple[str, str] = ALERT_MONTHS) -> DataFrame:
