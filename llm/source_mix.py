@@ -65,23 +65,23 @@ def _chance(*keys: Column) -> Column:
 def _settle(units: Column) -> Column:
     """Let the units of a group meet one after another; returns the settled ones and the one left open.
 
-    ``units`` are (key, share, size) with shares strictly between 0 and 1. When the carried unit a meets b,
-    either their shares sum to at most 1 and one of them drops to 0, or one of them rises to 1. Which one is
-    chance, weighted so that every unit's expected share stays what it was.
+    ``units`` are (key, share, size) with shares between 0 and 1 and sizes above 0. When the carried unit a meets b,
+    either b gives words to a or a to b, as many as it takes until one of them is whole. Which way is chance, weighted
+    so that every unit's expected share stays what it was.
     """
-    whole = lambda unit, share: F.struct(unit["key"].alias("key"), share.alias("share"), unit["size"].alias("size"))
+    unit = lambda of, share: F.struct(of["key"].alias("key"), F.least(F.greatest(share, F.lit(0.0)), F.lit(1.0)).alias("share"),
+                                      of["size"].alias("size"))
 
     def meet(state: Column, b: Column) -> Column:
-        a, luck = state["open"], _chance(state["open"]["key"], b["key"], F.lit("meet"))
-        both = a["share"] + b["share"]
-        low = both <= 1.0
-        # low: a keeps all with a's part of the mass; high: a becomes whole with the part b lacks
-        a_wins = F.when(low, luck * both < a["share"]).otherwise(luck * (2.0 - both) < 1.0 - b["share"])
-        rest = F.when(low, both).otherwise(both - 1.0)
-        edge = F.when(low, 0.0).otherwise(1.0)
-        # the unit that becomes whole is settled; the other carries the rest
-        settled = F.when(a_wins == low, whole(b, edge)).otherwise(whole(a, edge))
-        carried = F.when(a_wins == low, whole(a, rest)).otherwise(whole(b, rest))
+        a = state["open"]
+        a_has, b_has = a["share"] * a["size"], b["share"] * b["size"]
+        a_lacks, b_lacks = (1.0 - a["share"]) * a["size"], (1.0 - b["share"]) * b["size"]
+        to_a, to_b = F.least(a_lacks, b_has), F.least(a_has, b_lacks)
+        a_gains = _chance(a["key"], b["key"], F.lit("meet")) * (to_a + to_b) < to_b
+        a_whole = F.when(a_gains, a_lacks <= b_has).otherwise(a_has <= b_lacks)
+        moved = F.when(a_gains, to_a).otherwise(-to_b)
+        settled = F.when(a_whole, unit(a, F.when(a_gains, 1.0).otherwise(0.0))).otherwise(unit(b, F.when(a_gains, 0.0).otherwise(1.0)))
+        carried = F.when(a_whole, unit(b, b["share"] - moved / b["size"])).otherwise(unit(a, a["share"] + moved / a["size"]))
         return F.struct(carried.alias("open"), F.concat(state["done"], F.array(settled)).alias("done"))
 
     first = F.element_at(units, 1)
@@ -93,7 +93,8 @@ def mix(docs: DataFrame) -> DataFrame:
     """Add ``target`` and ``source_size`` of the document's source, and ``copies``, the whole times it is taken.
 
     ``docs`` has ``key`` (unique, any type), ``source`` and ``size`` and is read several times, so pass it
-    stored. A source without words takes nothing. Results depend only on the rows, not on their order.
+    stored. A source without words takes nothing. Documents without words don't count towards a target and are rounded
+    by chance, each on its own. Results depend only on the rows, not on their order.
     """
     targets = stored(source_targets(docs))
     most = targets.agg(F.max("n_docs")).first()[0] or 0
@@ -102,7 +103,7 @@ def mix(docs: DataFrame) -> DataFrame:
     planned = (docs.join(targets, same, "left").drop(targets["source"])
                .withColumn("due", due).withColumn("base", F.floor(F.col("due") + EPS))
                .withColumn("share", F.greatest(F.col("due") - F.col("base"), F.lit(0.0))))
-    open_units = planned.where((F.col("share") > EPS) & (F.col("share") < 1 - EPS)).select(
+    open_units = planned.where((F.col("share") > EPS) & (F.col("share") < 1 - EPS) & (F.col("size") > 0)).select(
         "source", F.struct("key", "share", "size").alias("unit"))
     settled, level = None, 0
     while True:
@@ -110,7 +111,7 @@ def mix(docs: DataFrame) -> DataFrame:
         last = most <= FAN_IN
         n_groups = 1 if last else math.ceil(most * 1.5 / FAN_IN)
         groups = (open_units.groupBy("source", F.pmod(F.xxhash64(F.col("unit.key"), F.lit(level)), F.lit(n_groups)).alias("g"))
-                  .agg(F.sort_array(F.collect_list(F.struct(F.col("unit.size").alias("order"), "unit"))).alias("units")))
+                  .agg(F.sort_array(F.collect_list(F.struct(F.col("unit.size").alias("order"), "unit")), asc=False).alias("units")))
         done = groups.select("source", _settle(F.transform("units", lambda u: u["unit"])).alias("units"))
         done = stored(done.select("source", F.size("units").alias("n"), F.posexplode("units").alias("at", "unit")))
         carried = F.col("at") == F.col("n") - 1
@@ -119,10 +120,10 @@ def mix(docs: DataFrame) -> DataFrame:
         if last:
             break
         open_units, most, level = done.where(carried).select("source", "unit"), n_groups, level + 1
-    # the one unit left per source is rounded by chance
-    extra = settled.select(F.col("unit.key").alias("_key"), (
-        _chance(F.col("unit.key"), F.lit("last")) < F.col("unit.share")).cast("long").alias("extra"))
-    whole = F.when(F.col("share") >= 1 - EPS, 1).otherwise(0)
+    # the one unit left per source goes to the nearer side
+    extra = settled.select(F.col("unit.key").alias("_key"), (F.col("unit.share") >= 0.5).cast("long").alias("extra"))
+    whole = F.when(F.col("share") >= 1 - EPS, 1).when((F.col("size") == 0) & (
+        _chance(F.col("key"), F.lit("empty")) < F.col("share")), 1).otherwise(0)
     return (planned.join(extra, planned["key"] == extra["_key"], "left")
             .withColumn("copies", F.col("base") + F.coalesce(F.col("extra"), whole).cast("long"))
             .drop("due", "base", "share", "_key", "extra", "n_docs"))
