@@ -89,6 +89,27 @@ def _settle(units: Column) -> Column:
     return F.aggregate(F.slice(units, F.lit(2), F.size(units)), start, meet, lambda s: F.concat(s["done"], F.array(s["open"])))
 
 
+def _even_out(units: Column) -> Column:
+    """Round the open unit at the end to its nearer side and let others make up for the words this gives or takes.
+
+    Units are visited from large to small. One changes sides if fewer words are owed afterwards.
+    """
+    side = lambda of, share: F.struct(of["key"].alias("key"), share.cast("double").alias("share"), of["size"].alias("size"))
+    last = F.element_at(units, -1)
+    start = F.struct(((last["share"] - F.round(last["share"])) * last["size"]).alias("owed"), F.slice(units, 1, 0).alias("done"))
+
+    def visit(state: Column, of: Column) -> Column:
+        unit, owed = of["unit"], state["owed"]
+        taken = unit["share"] >= 0.5
+        change = F.when(taken, -unit["size"]).otherwise(unit["size"])
+        turns = F.abs(owed - change) < F.abs(owed)
+        return F.struct(F.when(turns, owed - change).otherwise(owed).alias("owed"),
+                        F.concat(state["done"], F.array(side(unit, taken != turns))).alias("done"))
+
+    by_size = F.sort_array(F.transform(units, lambda u: F.struct(u["size"].alias("order"), u.alias("unit"))), asc=False)
+    return F.aggregate(by_size, start, visit, lambda s: s["done"])
+
+
 def mix(docs: DataFrame) -> DataFrame:
     """Add ``target`` and ``source_size`` of the document's source, and ``copies``, the whole times it is taken.
 
@@ -113,6 +134,8 @@ def mix(docs: DataFrame) -> DataFrame:
         groups = (open_units.groupBy("source", F.pmod(F.xxhash64(F.col("unit.key"), F.lit(level)), F.lit(n_groups)).alias("g"))
                   .agg(F.sort_array(F.collect_list(F.struct(F.col("unit.size").alias("order"), "unit")), asc=False).alias("units")))
         done = groups.select("source", _settle(F.transform("units", lambda u: u["unit"])).alias("units"))
+        if last:
+            done = done.withColumn("units", _even_out(F.col("units")))
         done = stored(done.select("source", F.size("units").alias("n"), F.posexplode("units").alias("at", "unit")))
         carried = F.col("at") == F.col("n") - 1
         finished = done if last else done.where(~carried)
@@ -120,8 +143,7 @@ def mix(docs: DataFrame) -> DataFrame:
         if last:
             break
         open_units, most, level = done.where(carried).select("source", "unit"), n_groups, level + 1
-    # the one unit left per source goes to the nearer side
-    extra = settled.select(F.col("unit.key").alias("_key"), (F.col("unit.share") >= 0.5).cast("long").alias("extra"))
+    extra = settled.select(F.col("unit.key").alias("_key"), F.col("unit.share").cast("long").alias("extra"))
     whole = F.when(F.col("share") >= 1 - EPS, 1).when((F.col("size") == 0) & (
         _chance(F.col("key"), F.lit("empty")) < F.col("share")), 1).otherwise(0)
     return (planned.join(extra, planned["key"] == extra["_key"], "left")

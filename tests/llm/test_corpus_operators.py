@@ -146,7 +146,15 @@ def test_mix_meets_targets_and_repeats(spark):
         target[r["source"]] = r["target"]
         assert 0 <= r["copies"] <= 3
     assert len(first) == 4000 and abs(sum(target.values()) - sum(r[2] for r in rows)) < 1
-    assert all(abs(taken[s] - t) < 0.03 * t + 500 for s, t in target.items())
+    assert all(abs(taken[s] - t) < 0.001 * t + 10 for s, t in target.items())
+
+
+def test_few_documents_come_near_the_target_despite_a_long_one(spark):
+    rng = np.random.default_rng(7)
+    rows = [(f"{s}-{i}", f"s{s}", 3000 if i == 0 else int(rng.integers(20, 400))) for s in range(12) for i in range(30)]
+    got = source_mix.mix(spark.createDataFrame(rows + [("empty", "s0", 0)], "key string, source string, size long")).groupBy("source").agg(
+        F.sum(F.col("copies") * F.col("size")).alias("taken"), F.max("target").alias("target")).collect()
+    assert len(got) == 12 and all(abs(r["taken"] - r["target"]) < 0.02 * r["target"] for r in got)
 
 
 def test_model_beats_counts_and_adds_up(spark):
