@@ -98,7 +98,11 @@ def _signatures(kind: str, shorter: Column, groups: int, agree: int, half: Colum
 
 
 def near_words(words: DataFrame) -> DataFrame:
-    """(word, n, near, near_n) for every ordered pair of words one edit apart; ``words`` has distinct ``word`` and ``n``."""
+    """(word, n, near, near_n) for every ordered pair of words one edit apart; ``words`` has distinct ``word`` and ``n``.
+
+    Both sides of the join have sixteen rows a word, which Spark takes for one when it estimates their size. They are
+    always sorted and merged, so that neither is gathered on the driver to be broadcast.
+    """
     size = F.char_length("word")
     same = _signatures("same", size, 4, 2, F.floor(size / 2).cast("int"))
     as_shorter = _signatures("other", size, 2, 1, F.ceil(size / 2).cast("int"))
@@ -108,7 +112,7 @@ def near_words(words: DataFrame) -> DataFrame:
                          F.explode(F.array(*same, *as_longer)).alias("key"))
     longer = F.char_length("near") - F.char_length("word")
     edit = (((longer == 0) & (F.col("word") < F.col("near"))) | (longer == 1)) & (F.levenshtein("word", "near", 1) == 1)
-    pairs = left.join(right, (left["key"] == right["key"]) & edit).select("word", "n", "near", "near_n").distinct()
+    pairs = left.join(right.hint("merge"), (left["key"] == right["key"]) & edit).select("word", "n", "near", "near_n").distinct()
     both = F.array(F.struct("word", "n", "near", "near_n"),
                    F.struct(F.col("near").alias("word"), F.col("near_n").alias("n"), F.col("word").alias("near"),
                             F.col("n").alias("near_n")))
@@ -131,13 +135,13 @@ def variant_forms(words: DataFrame) -> DataFrame:
     roots = forms.where("form is not null").select("word", F.col("form").alias("root"))
     passes = []
     while True:
-        further = roots.select(F.col("word").alias("root"), F.col("root").alias("next"))
+        further = roots.select(F.col("word").alias("root"), F.col("root").alias("next")).hint("merge")
         passes.append(stored(roots.join(further, "root", "left").select(
             "word", F.coalesce("next", "root").alias("root"), F.col("next").isNotNull().alias("moved"))))
         roots = passes[-1].select("word", "root")
         if passes[-1].where("moved").isEmpty():
             break
-    result = stored(forms.join(roots, "word", "left").select(
+    result = stored(forms.join(roots.hint("merge"), "word", "left").select(
         "word", "form", F.coalesce("root", "word").alias("root"), "n", "n_near", "form_n"))
     discard(forms, *passes)
     return result

@@ -71,5 +71,14 @@ def test_counts_match_brute_force(spark, docs, rows):
     assert got == want
 
 
+def test_signatures_are_not_broadcast(spark, tmp_path, capsys):
+    path = str(tmp_path / "words")   # a small file, though its words have sixteen signatures each
+    spark.range(2000).selectExpr("concat('printing', conv(id, 10, 36)) AS word", "id + 5 AS n").write.parquet(path)
+    near = spelling_variants.near_words(spark.read.parquet(path))
+    near.explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_no_words(no_docs):
     assert spelling_variants.variant_forms(spelling_variants.word_counts(no_docs)).count() == 0
