@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import re
 
+import pytest
+
+from walletscope.plans import persons
 from walletscope.sources.tables import distinct_rows, load_clean
 
 
@@ -24,3 +27,8 @@ def test_clean_rows_are_shuffled_without_unused_columns(spark, sf0001, capsys):
     plan = plan_of(load_clean(spark, sf0001, "payments").groupBy("person_id").agg({"amount": "sum"}), capsys)
     keys = re.findall(r"hashpartitioning\((.*)", plan)
     assert len(keys) == 2 and not any("merchant" in k or "bank" in k for k in keys)
+
+
+@pytest.mark.parametrize("job", [persons.income_triangulation], ids=lambda f: f.__name__)
+def test_rankings_do_not_read_the_extracts_again(spark, sf0001, capsys, job):
+    assert "FileScan" not in plan_of(job(spark, sf0001), capsys)
