@@ -6,7 +6,7 @@ import re
 
 import pytest
 
-from walletscope.plans import persons, savings, segmentation
+from walletscope.plans import persons, quality, savings, segmentation
 from walletscope.sources.tables import distinct_rows, load_clean
 
 
@@ -29,6 +29,6 @@ def test_clean_rows_are_shuffled_without_unused_columns(spark, sf0001, capsys):
     assert len(keys) == 2 and not any("merchant" in k or "bank" in k for k in keys)
 
 
-@pytest.mark.parametrize("job", [persons.income_triangulation, savings.savings_score, segmentation.winsorize_log], ids=lambda f: f.__name__)
+@pytest.mark.parametrize("job", [persons.income_triangulation, savings.savings_score, segmentation.winsorize_log, quality.entity_density], ids=lambda f: f.__name__)
 def test_rankings_do_not_read_the_extracts_again(spark, sf0001, capsys, job):
     assert "FileScan" not in plan_of(job(spark, sf0001), capsys)

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from walletscope.functions import text
 from walletscope.operators import panels, ranking
+from walletscope.session import cut_lineage
 from walletscope.sources import outputs
 from walletscope.sources import schemas
 from walletscope.sources.tables import (PERIOD_PATTERN, clean_sql, load_clean, read_table, strip_ws)
@@ -236,8 +237,9 @@ def amount_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def entity_density(spark: SparkSession, data_dir: str) -> DataFrame:
-    c = load_clean(spark, data_dir, "contributions")
-    per_person = c.groupBy("person_id").agg(F.count(F.lit(1)).alias("rows"),
+    c = cut_lineage(load_clean(spark, data_dir, "contributions").groupBy("person_id", "period", "employer_id")
+                    .agg(F.count(F.lit(1)).alias("rows")))
+    per_person = c.groupBy("person_id").agg(F.sum("rows").alias("rows"),
                                             F.count_distinct("period").alias("months"),
                                             F.count_distinct("employer_id").alias("employers"))
     long = per_person.select(F.explode(F.array(*[
@@ -245,7 +247,7 @@ def entity_density(spark: SparkSession, data_dir: str) -> DataFrame:
         ("rows", "months", "employers")])).alias("v")).select("v.measure", "v.x")
     pct = ranking.exact_percentiles(long, "x", {"median": 0.5, "p90": 0.9}, by=["measure"])
     mx = long.groupBy("measure").agg(F.max("x").cast("long").alias("max"))
-    multi = (c.groupBy("person_id", "period").agg(F.count_distinct("employer_id").alias("_e"))
+    multi = (c.groupBy("person_id", "period").agg(F.count("employer_id").alias("_e"))
               .agg(F.avg((F.col("_e") > 1).cast("double")).alias("multi_share")))
     return pct.join(mx, "measure").join(multi, how="inner").select("measure", "median", "p90", "max",
                                                                    "multi_share")
