@@ -29,6 +29,14 @@ def test_clean_rows_are_shuffled_without_unused_columns(spark, sf0001, capsys):
     assert len(keys) == 2 and not any("merchant" in k or "bank" in k for k in keys)
 
 
-@pytest.mark.parametrize("job", [persons.income_triangulation, savings.savings_score, segmentation.winsorize_log, quality.entity_density], ids=lambda f: f.__name__)
+@pytest.mark.parametrize("job", [persons.income_triangulation, savings.savings_score, segmentation.winsorize_log,
+                                 quality.entity_density], ids=lambda f: f.__name__)
 def test_rankings_do_not_read_the_extracts_again(spark, sf0001, capsys, job):
     assert "FileScan" not in plan_of(job(spark, sf0001), capsys)
+
+
+def test_columns_are_profiled_one_at_a_time(spark, capsys):
+    df = spark.createDataFrame([("x", 1), ("x", None), (None, 2), ("y", 2)], "a string, b long")
+    profile = quality.column_profile_of(df, "made_up")
+    assert "Expand" not in plan_of(profile, capsys)
+    assert sorted(map(tuple, profile.collect())) == [("made_up", "a", "string", 3, 25.0, 2), ("made_up", "b", "bigint", 3, 25.0, 2)]

@@ -145,19 +145,20 @@ def content_fingerprint(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------------------
 
 def column_profile_of(df: DataFrame, source: str) -> DataFrame:
-    """Type, non-null count, percent null and exact distinct count of every column."""
-    types = dict(df.dtypes)
-    aggs = [F.count(F.lit(1)).alias("_rows")]
-    for c in df.columns:
-        aggs += [F.count(c).alias(f"nn_{c}"), F.count_distinct(c).alias(f"d_{c}")]
-    stats = df.agg(*aggs)
-    rows = F.explode(F.array(*[F.struct(F.lit(c).alias("column"), F.lit(types[c]).alias("type"),
-                                        F.col(f"nn_{c}").alias("non_null"), F.col(f"d_{c}").alias("distinct"))
-                               for c in df.columns])).alias("r")
-    return stats.select("_rows", rows).select(
-        F.lit(source).alias("source"), "r.column", "r.type", F.col("r.non_null").cast("long").alias("non_null"),
-        (F.lit(100.0) * (F.col("_rows") - F.col("r.non_null")) / F.col("_rows")).alias("pct_null"),
-        F.col("r.distinct").cast("long").alias("distinct"))
+    """Type, non-null count, percent null and exact distinct count of every column.
+
+    Each column is read and grouped on its own: distinct counts of many columns in one aggregate would copy every row
+    once for each of them.
+    """
+    n = lambda rows: F.coalesce(F.sum(rows), F.lit(0))
+    stats = _union([df.groupBy(F.col(c).alias("v")).agg(F.count(F.lit(1)).alias("n")).agg(
+        n("n").alias("_rows"), n(F.when(F.col("v").isNotNull(), F.col("n"))).alias("non_null"),
+        F.count("v").alias("distinct")).select("*", F.lit(c).alias("column"), F.lit(kind).alias("type"))
+        for c, kind in df.dtypes])
+    return stats.select(
+        F.lit(source).alias("source"), "column", "type", F.col("non_null").cast("long").alias("non_null"),
+        (F.lit(100.0) * (F.col("_rows") - F.col("non_null")) / F.col("_rows")).alias("pct_null"),
+        F.col("distinct").cast("long").alias("distinct"))
 
 
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
