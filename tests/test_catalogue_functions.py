@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import functions as F
 
-from walletscope.functions import taxonomies, text
+from walletscope.functions import taxonomies, taxonomy, text
 
 
 def test_clean_amount_shapes(spark):
@@ -29,3 +31,12 @@ def test_exploratory_taxonomies(spark):
         ("otro", "turismo", "turismo", "Viajes / transporte"),
         ("otro", "otro", "otros", "Otros / no identificado"),
     ]
+
+
+def test_keyword_pattern_finds_what_plain_search_finds():
+    keywords = ["BANCO", "BANCOL", "AV VILLAS", "ADDI", "SIMPLE S.A", "D1 ", "É+"]
+    pattern = taxonomy.keyword_pattern(keywords)
+    names = [*keywords, "EL BANCOLOMBIA", "BANC", "SIMPLE SXA", "XADDIX", "D1", "D1 X", "AV  VILLAS", "UN É+", "É", ""]
+    assert [bool(re.search(pattern, n)) for n in names] == [any(k in n for k in keywords) for n in names]
+    # a place that can't begin a keyword is passed by its first letter
+    assert re.match(r"\(\?=\[.*?\]\)", pattern)
