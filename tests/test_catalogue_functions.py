@@ -6,7 +6,7 @@ import re
 
 from pyspark.sql import functions as F
 
-from walletscope.functions import taxonomies, taxonomy, text
+from walletscope.functions import entities, taxonomies, taxonomy, text
 
 
 def test_clean_amount_shapes(spark):
@@ -40,3 +40,14 @@ def test_keyword_pattern_finds_what_plain_search_finds():
     assert [bool(re.search(pattern, n)) for n in names] == [any(k in n for k in keywords) for n in names]
     # a place that can't begin a keyword is passed by its first letter
     assert re.match(r"\(\?=\[.*?\]\)", pattern)
+
+
+def test_target_entities_fold_each_name_once(spark):
+    names = [("ALMACENES****",), ("Almacenes Éxito",), ("PORVENIR SA",), ("********",), ("TIENDA",), (None,)]
+    df = spark.createDataFrame(names, "m string").select(entities.decode_target_entity(F.col("m")).alias("d"))
+    assert [tuple(r["d"]) for r in df.collect()] == [
+        ("No objetivo", None, "nula"), ("Grupo Éxito", "Retail", "alta"), ("Porvenir", "Pensiones", "media"),
+        ("No objetivo", None, "nula"), ("No objetivo", None, "nula"), ("No objetivo", None, "nula")]
+    # folding accents costs most of the work
+    plan = df._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("translate(") == 1
