@@ -30,7 +30,7 @@ def test_clean_rows_are_shuffled_without_unused_columns(spark, sf0001, capsys):
 
 
 @pytest.mark.parametrize("job", [persons.income_triangulation, savings.savings_score, segmentation.winsorize_log,
-                                 quality.entity_density], ids=lambda f: f.__name__)
+                                 quality.entity_density, persons.pensioner_profile, persons.entity_summary], ids=lambda f: f.__name__)
 def test_rankings_do_not_read_the_extracts_again(spark, sf0001, capsys, job):
     assert "FileScan" not in plan_of(job(spark, sf0001), capsys)
 
