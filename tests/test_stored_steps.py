@@ -6,7 +6,7 @@ import re
 
 import pytest
 
-from walletscope.plans import persons, quality, savings, segmentation
+from walletscope.plans import persons, quality, refresh, savings, segmentation
 from walletscope.sources.tables import distinct_rows, load_clean
 
 
@@ -29,6 +29,14 @@ def test_clean_rows_are_shuffled_without_unused_columns(spark, sf0001, capsys):
     assert len(keys) == 2 and not any("merchant" in k or "bank" in k for k in keys)
 
 
+def test_months_are_compared_by_digests_taken_before_the_shuffle(spark, sf0001, capsys):
+    known = refresh.month_digests({"payments": load_clean(spark, sf0001, "payments")})
+    found = refresh.month_digests({"payments": load_clean(spark, sf0001, "payments", digest=True)})
+    assert found.count() > 3 and sorted(found.collect()) == sorted(known.collect())
+    # the step that drops copies hands on the digest and none of the columns behind it
+    assert "first(merchant" in plan_of(known, capsys) and "first(merchant" not in plan_of(found, capsys)
+
+
 @pytest.mark.parametrize("job", [persons.income_triangulation, savings.savings_score, segmentation.winsorize_log,
                                  quality.entity_density, persons.pensioner_profile, persons.entity_summary], ids=lambda f: f.__name__)
 def test_rankings_do_not_read_the_extracts_again(spark, sf0001, capsys, job):

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from walletscope.operators import panels
 from walletscope.operators.common import union_all
 from walletscope.session import cut_lineage, path_exists
+from walletscope.sources.tables import ROW_DIGEST, row_digest
 
 KEY = ["person_id", "period"]
 AMOUNTS = ["declared", "received", "sent", "spend"]
@@ -28,10 +29,14 @@ def person_months(frames: dict[str, DataFrame]) -> DataFrame:
 
 
 def month_digests(frames: dict[str, DataFrame]) -> DataFrame:
-    """For each month and source, the number of rows and a sum of their hashes, which no order of rows changes."""
+    """For each month and source, the number of rows and a sum of their hashes, which no order of rows changes.
+
+    Rows that were loaded with their digest aren't hashed again.
+    """
+    mark = lambda df: F.col(ROW_DIGEST) if ROW_DIGEST in df.columns else row_digest([c for c in df.columns if c not in KEY])
     return union_all([df.groupBy("period").agg(
         F.lit(source).alias("source"), F.count(F.lit(1)).alias("rows"),
-        F.sum(F.xxhash64(*[c for c in df.columns if c not in KEY]).cast("decimal(38,0)")).cast("decimal(38,0)").alias("digest"))
+        F.sum(mark(df).cast("decimal(38,0)")).cast("decimal(38,0)").alias("digest"))
         .select("period", "source", "rows", "digest") for source, df in frames.items()])
 
 
